@@ -146,3 +146,67 @@ def stream_fan_in(spark: SparkSession, data_dir: str, root: str | None = None) -
     jobs.run(jobs.fan_in(spark, messages_stream(spark, data_dir), log_lines_stream(spark, data_dir),
                          root))
     return read_batches(spark, root, "merged").drop("batch_id")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names): what each
+# stream job holds once it has caught up with its input, whatever the batching.
+
+_HOST = "split_part(line, '||', 1)"
+_DISTINCT_MESSAGES = """WITH m AS (
+  SELECT DISTINCT decode(key) AS key, decode(value) AS line, topic, "partition", "offset", "timestamp"
+  FROM log_messages WHERE value IS NOT NULL)
+"""
+
+STREAM_COUNT_AND_ARCHIVE_SQL = _DISTINCT_MESSAGES + f"""
+, c AS (SELECT {_HOST} AS host, count(*) AS n FROM m GROUP BY 1)
+SELECT coalesce(r.host, c.host) AS host, coalesce(r.hit_count, 0) + coalesce(c.n, 0) AS hit_count,
+       coalesce(r.status, '0') AS status
+FROM host_registry r FULL JOIN c ON r.host = c.host"""
+
+STREAM_COUNT_AND_HOST_ARCHIVE_SQL = _DISTINCT_MESSAGES + f"""
+SELECT topic, "partition", "offset",
+       make_timestamp((epoch_us("timestamp") // 30000000) * 30000000) AS window_start,
+       {_HOST} AS host, line
+FROM m"""
+
+MESSAGE_STREAM_DECODE_SQL = _DISTINCT_MESSAGES + """
+SELECT key, line, topic, "partition", "offset", "timestamp" FROM m"""
+
+SECOND_FILTER_STREAM_SQL = _DISTINCT_MESSAGES + f"""
+SELECT topic, "partition", "offset", line FROM m
+WHERE {_HOST} NOT IN (SELECT host FROM host_registry)"""
+
+STREAM_HOST_COUNTS_SQL = f"""
+SELECT file_name, {_HOST} AS host, count(*) AS n FROM log_lines GROUP BY 1, 2"""
+
+STREAM_REGISTRY_ONE_SQL = f"""
+WITH f AS (SELECT file_name, {_HOST} AS host, count(*) AS n FROM log_lines GROUP BY 1, 2),
+h AS (SELECT host, sum(n) AS total, arg_min(n, file_name) AS first_n FROM f GROUP BY 1)
+SELECT coalesce(r.host, h.host) AS host,
+       CASE WHEN r.host IS NOT NULL THEN r.hit_count + coalesce(h.total, 0)
+            ELSE h.total - h.first_n + 1 END::BIGINT AS hit_count,
+       coalesce(r.status, '0') AS status
+FROM host_registry r FULL JOIN h ON r.host = h.host"""
+
+LOG_STREAM_INGEST_SQL = "SELECT file_name, line_no, line FROM log_lines"
+
+LOG_FORWARD_TO_TOPIC_SQL = """
+SELECT NULL::BLOB AS key, encode(line) AS value, 'hs_logs' AS topic FROM log_lines"""
+
+SOCKET_WORD_COUNT_SQL = """
+WITH t AS (SELECT date_trunc('second', received_at) AS second_start,
+                  unnest(CASE WHEN line = '' THEN ['']
+                              WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                              ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+           FROM socket_lines)
+SELECT second_start, word, count(*) AS n FROM t GROUP BY 1, 2"""
+
+STREAM_FAN_IN_SQL = _DISTINCT_MESSAGES + """
+SELECT topic AS source, line FROM m
+UNION ALL SELECT 'file' AS source, line FROM log_lines"""
+
+STREAM_WINDOW_COUNTS_SQL = _DISTINCT_MESSAGES + """
+, c AS (SELECT epoch_us("timestamp") // 30000000 AS w, count(*) AS n FROM m GROUP BY 1),
+g AS (SELECT unnest(range(min(w), max(w) + 1)) AS w FROM c)
+SELECT make_timestamp(g.w * 30000000) AS window_start, coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c USING (w)"""
