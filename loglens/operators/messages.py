@@ -129,7 +129,7 @@ def offset_gaps(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
 def late_messages(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     """Messages whose timestamp is before the latest timestamp of an earlier offset
     in the same partition, with that prior maximum and the lateness in seconds."""
-    ids = (messages.select(*MESSAGE_ID, "timestamp").dropDuplicates(MESSAGE_ID)
+    ids = (messages.select(*MESSAGE_ID, "timestamp").distinct()
            .withColumn("_b", F.floor(F.col("offset") / bucket).cast("bigint")))
     earlier_in_bucket = (Window.partitionBy(*TP, "_b").orderBy("offset")
                          .rowsBetween(Window.unboundedPreceding, -1))

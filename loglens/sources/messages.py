@@ -30,12 +30,14 @@ def distinct_messages(messages: DataFrame, *extra: Column | str) -> DataFrame:
     ``extra`` lists the columns to keep besides the id (expressions over the raw
     columns plus ``line`` and ``host``).  Computing them before the de-duplication
     keeps the shuffle narrow: a host is a few bytes, a line can be kilobytes.
-    Copies are byte-identical, so any derived column agrees between them.
+    Rows with the same id are byte-identical copies, so every derived column agrees
+    between them and a plain ``distinct`` (a hash aggregate with map-side
+    combining) removes exactly the copies.
     """
     lines = decoded(messages)
     lines = lines.withColumn("host", host_of("line"))
     cols = [F.col(c) if isinstance(c, str) else c for c in extra]
-    return lines.select(*MESSAGE_ID, *cols).dropDuplicates(MESSAGE_ID)
+    return lines.select(*MESSAGE_ID, *cols).distinct()
 
 
 def message_hosts(messages: DataFrame) -> DataFrame:
