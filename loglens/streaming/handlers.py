@@ -23,6 +23,7 @@ from loglens.operators.archive import host_dir, positioned_line, write_positione
 from loglens.operators.messages import window_index
 from loglens.operators.ranking import by_count_then_host
 from loglens.operators.snapshots import SnapshotStore
+from loglens.session import session_conf
 from loglens.streaming import ledger
 
 # A step gets (batch rows, batch id, previous recorded batch id) and returns the
@@ -151,9 +152,12 @@ def window_host_archive_step(path: str, seconds: int = 30) -> Step:
             (window_index(F.col("timestamp"), seconds) * seconds).alias("window"),
             host_dir("host").alias("host"),
             positioned_line().alias("value"))
-        (routed.hint("rebalance", "window", "host").write.mode("overwrite")
-         .option("lineSep", "\n").partitionBy("window", "host")
-         .text(f"{path}/batch_id={batch_id}"))
+        spark = lines.sparkSession
+        tasks = spark.sparkContext.defaultParallelism * 2
+        with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            (routed.hint("rebalance", tasks, "window", "host").write.mode("overwrite")
+             .option("lineSep", "\n").partitionBy("window", "host")
+             .text(f"{path}/batch_id={batch_id}"))
         return []
     return step
 
