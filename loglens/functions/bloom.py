@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The fixed sizing of the original filter: 100 expected keys at a 0.0001 false
+# The classic fixed sizing: 100 expected keys at a 0.0001 false
 # positive rate, giving 1920 bits and 13 hash functions.
 FIXED_NUM_BITS = 1920
 FIXED_NUM_HASHES = 13

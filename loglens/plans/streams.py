@@ -65,6 +65,7 @@ def stream_count_and_host_archive(spark: SparkSession, data_dir: str,
     root = root or new_run_dir(spark, "count_and_host_archive")
     jobs.run(jobs.count_and_host_archive(spark, messages_stream(spark, data_dir),
                                          tables.host_registry(spark, data_dir), root))
+    window_report(spark, root).write.mode("overwrite").parquet(f"{root}/window_report")
     archive = jobs.state(spark, root).only_committed(
         read_positioned(spark, f"{root}/archive", h.WINDOW_ARCHIVE_PARTITIONS))
     return archive.select("topic", "partition", "offset",

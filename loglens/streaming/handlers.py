@@ -134,15 +134,31 @@ def file_registry_one_step(store: SnapshotStore, initial: DataFrame) -> Step:
     return step
 
 
-def batch_archive_step(path: str) -> Step:
-    """Archive the batch's lines as text under ``batch_id=<id>``."""
+ARCHIVE_LAYOUTS = ("positioned", "raw")
+
+
+def batch_archive_step(path: str, layout: str = "positioned") -> Step:
+    """Archive the batch's lines as text under ``batch_id=<id>``, either with their
+    topic position (``positioned``) or as the unchanged lines alone (``raw``)."""
+    if layout not in ARCHIVE_LAYOUTS:
+        raise ValueError(f"layout must be one of {ARCHIVE_LAYOUTS}")
+
     def step(lines: DataFrame, batch_id: int, prev):
-        write_positioned(lines.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path,
-                         ["batch_id"])
+        tagged = lines.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if layout == "positioned":
+            write_positioned(tagged, path, ["batch_id"])
+        else:
+            write_raw_lines(tagged, path)
         return []
     return step
 
 
+def write_raw_lines(tagged: DataFrame, path: str) -> None:
+    (tagged.select("batch_id", F.col("line").alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("lineSep", "\n").partitionBy("batch_id").text(path))
+
+
 def window_host_archive_step(path: str, seconds: int = 30) -> Step:
     """Archive lines as text in one folder per window and host inside the batch's
     own folder, so later windows and batches never replace earlier lines and a

@@ -47,11 +47,12 @@ def state(spark: SparkSession, root: str) -> SnapshotStore:
 
 def count_and_archive(spark: SparkSession, messages: DataFrame, registry: DataFrame, root: str,
                       first_count: str = "actual", trigger: str = AVAILABLE_NOW,
-                      preview: int = 10) -> StreamingQuery:
+                      preview: int = 10, layout: str = "positioned") -> StreamingQuery:
     """Count lines per host, add the counts into the registry, archive raw lines per
     batch and print each batch's largest counts."""
     store = state(spark, root)
-    steps = [h.registry_step(store, registry, first_count), h.batch_archive_step(f"{root}/archive")]
+    steps = [h.registry_step(store, registry, first_count),
+             h.batch_archive_step(f"{root}/archive", layout)]
     if preview:
         steps.insert(0, h.preview_step(preview))
     return start(messages, h.MessageBatchHandler(store, steps), root, trigger)
@@ -69,11 +70,11 @@ def count_and_host_archive(spark: SparkSession, messages: DataFrame, registry: D
 
 
 def archive_batches(spark: SparkSession, messages: DataFrame, root: str,
-                    trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                    trigger: str = AVAILABLE_NOW, layout: str = "positioned") -> StreamingQuery:
     """Archive each batch's distinct messages under its batch id."""
     store = state(spark, root)
-    return start(messages, h.MessageBatchHandler(store, [h.batch_archive_step(f"{root}/archive")]),
-                 root, trigger)
+    step = h.batch_archive_step(f"{root}/archive", layout)
+    return start(messages, h.MessageBatchHandler(store, [step]), root, trigger)
 
 
 def decode_messages(spark: SparkSession, messages: DataFrame, root: str,

@@ -98,3 +98,50 @@ def test_file_stream_restart_reads_only_new_files(spark, sf0001, scratch):
     assert jobs.state(spark, root).committed_ids() == [0, 1]
     assert_same(streams.read_batches(spark, root, "counts").drop("batch_id"), sf0001,
                 streams.STREAM_HOST_COUNTS_SQL)
+
+
+def test_failed_batch_recovers_without_loss(spark, sf0001, scratch):
+    """Batch 1 fails after its registry snapshot and archive were written but before
+    it is recorded.  The restarted stream re-runs it from the checkpoint, replacing
+    the partial output, and ends exactly like a clean run."""
+    from loglens.streaming import handlers as h
+    msgs = spark.read.parquet(f"{sf0001}/log_messages.parquet")
+    src, root = f"{scratch}/src", f"{scratch}/job"
+    msgs.where(F.col("offset") < 150).coalesce(1).write.parquet(f"{src}/f0")
+    msgs.where(F.col("offset") >= 150).coalesce(1).write.parquet(f"{src}/f1")
+    registry = spark.read.parquet(f"{sf0001}/host_registry.parquet").select("host", "hit_count", "status")
+    store = jobs.state(spark, root)
+    failures = {"left": 1}
+
+    def failing_once(lines, batch_id, prev):
+        if batch_id == 1 and failures["left"]:
+            failures["left"] -= 1
+            raise RuntimeError("failure injected by the test")
+        return []
+
+    steps = [h.registry_step(store, registry), h.batch_archive_step(f"{root}/archive"), failing_once]
+
+    def run_once():
+        stream = message_file_stream(spark, f"{src}/*", max_files_per_trigger=1)
+        jobs.run(jobs.start(stream, h.MessageBatchHandler(store, steps), root))
+
+    with pytest.raises(Exception):
+        run_once()
+    assert store.committed_ids() == [0]
+    run_once()
+    assert store.committed_ids() == [0, 1]
+    assert_same(streams.latest_registry(spark, root), sf0001, streams.STREAM_COUNT_AND_ARCHIVE_SQL)
+    from loglens.operators.archive import read_positioned
+    archive = store.only_committed(read_positioned(spark, f"{root}/archive",
+                                                   h.BATCH_ARCHIVE_PARTITIONS))
+    assert_same(archive.drop("batch_id"), sf0001, ALL_MESSAGES_SQL)
+
+
+def test_raw_archive_layout_keeps_lines_unchanged(spark, sf0001, scratch):
+    root = f"{scratch}/job"
+    jobs.run(jobs.archive_batches(spark, message_file_stream(spark, sf0001, glob="log_messages.parquet"),
+                                  root, layout="raw"))
+    text = spark.read.option("lineSep", "\n").text(f"{root}/archive").select("value")
+    assert_same(text.withColumnRenamed("value", "line"), sf0001,
+                ALL_MESSAGES_SQL.replace('SELECT topic, "partition", "offset", line FROM m',
+                                         "SELECT line FROM m"))
