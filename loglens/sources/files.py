@@ -24,21 +24,21 @@ def read_rotated_files(spark: SparkSession, path: str, glob: str | None = None)
     newline stays part of the line, and lines keep their 1-based numbers.  Rotated
     files are bounded in size (one per sender and period), so a file fits a task.
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return _numbered_lines(reader.text(path))
+    return _numbered_lines(reader.text(path, wholetext=True))
 
 
 def stream_rotated_files(spark: SparkSession, path: str, glob: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming form of :func:`read_rotated_files`: new files only, each once."""
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _numbered_lines(reader.text(path))
+    return _numbered_lines(reader.text(path, wholetext=True))
 
 
 def write_text(lines: DataFrame, path: str, column: str = "line",
