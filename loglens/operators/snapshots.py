@@ -18,11 +18,17 @@ _MANIFEST_SCHEMA = "batch_id bigint, tables string, committed_at_ms bigint"
 
 
 class SnapshotStore:
-    """Committed versions of one or more tables under ``root``."""
+    """Committed versions of one or more tables under ``root``.
+
+    The recorded batch ids are read from the manifest once and then kept in memory;
+    a stream is the only writer of its store, so the cached view stays exact and a
+    micro-batch costs no manifest reads.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._ids: set[int] | None = None
 
     @property
     def manifest_path(self) -> str:
@@ -31,45 +37,37 @@ class SnapshotStore:
     def table_path(self, table: str, batch_id: int) -> str:
         return f"{self.root}/{table}/batch_id={batch_id}"
 
-    def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception as err:  # the manifest does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+    def _load(self) -> set[int]:
+        if self._ids is None:
+            try:
+                manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
+                self._ids = {r["batch_id"] for r in manifest.select("batch_id").distinct().collect()}
+            except Exception as err:  # the manifest does not exist before the first commit
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                self._ids = set()
+        return self._ids
 
     def committed_ids(self) -> list[int]:
-        manifest = self._manifest()
-        if manifest is None:
-            return []
-        return sorted(r["batch_id"] for r in manifest.select("batch_id").distinct().collect())
+        return sorted(self._load())
 
     def committed(self) -> DataFrame:
         """Recorded batch ids as a one-column DataFrame (``batch_id``)."""
-        manifest = self._manifest()
-        if manifest is None:
-            return self.spark.createDataFrame([], "batch_id bigint")
-        return manifest.select("batch_id").distinct()
+        return self.spark.createDataFrame([(i,) for i in self.committed_ids()], "batch_id bigint")
 
     def only_committed(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` whose ``batch_id`` is recorded; partial output of a batch
-        that failed and was never re-run is ignored."""
+        that failed and was never re-run is ignored.  The id table has one row per
+        recorded batch."""
         return df.join(F.broadcast(self.committed()), "batch_id", "left_semi")
 
     def is_committed(self, batch_id: int) -> bool:
-        manifest = self._manifest()
-        return manifest is not None and manifest.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return batch_id in self._load()
 
     def latest_before(self, batch_id: int | None = None) -> int | None:
         """Latest committed batch id (below ``batch_id`` when given)."""
-        manifest = self._manifest()
-        if manifest is None:
-            return None
-        if batch_id is not None:
-            manifest = manifest.where(F.col("batch_id") < batch_id)
-        row = manifest.agg(F.max("batch_id").alias("m")).first()
-        return None if row is None else row["m"]
+        ids = [i for i in self._load() if batch_id is None or i < batch_id]
+        return max(ids) if ids else None
 
     def read(self, table: str, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self.table_path(table, batch_id))
@@ -81,3 +79,10 @@ class SnapshotStore:
         row = [(int(batch_id), ",".join(tables), int(time.time() * 1000))]
         self.spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.manifest_path)
+        self._load().add(int(batch_id))
+
+    def tables_of(self, batch_id: int) -> list[str]:
+        """Tables written by a recorded batch."""
+        manifest = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
+        row = manifest.where(F.col("batch_id") == batch_id).select("tables").first()
+        return row["tables"].split(",") if row else []

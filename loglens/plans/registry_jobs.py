@@ -12,7 +12,7 @@ from loglens.operators.ranking import add_rank, by_count_then_host, top_k
 from loglens.plans.common import save_registry
 from loglens.session import new_run_dir
 from loglens.sources import tables
-from loglens.sources.files import write_text
+from loglens.sources.files import read_rotated_files, write_text
 
 # The whitelist file reloaded by default.
 DEFAULT_WHITELIST_FILE = "whitelist-2024-03-12.txt"
@@ -25,6 +25,13 @@ def whitelist_seed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return save_registry(spark, nxt, out_dir)
 
 
+def seed_from_whitelist_files(spark: SparkSession, registry: DataFrame, path: str,
+                              glob: str | None = None) -> DataFrame:
+    """Load whitelist text files (one host per line, no header) onto ``registry``.
+    Files are read whole, so a CRLF file's carriage returns are seen and removed."""
+    return reg.load_whitelist(registry, reg.whitelist_hosts(read_rotated_files(spark, path, glob)))
+
+
 def whitelist_load_file(spark: SparkSession, data_dir: str,
                         file_name: str = DEFAULT_WHITELIST_FILE,
                         out_dir: str | None = None) -> DataFrame:

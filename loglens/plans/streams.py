@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from loglens.functions.hosts import host_of
 from loglens.operators.archive import read_positioned
 from loglens.operators.messages import fill_windows
-from loglens.operators.snapshots import SnapshotStore
 from loglens.session import new_run_dir
 from loglens.sources import tables
 from loglens.streaming import handlers as h
@@ -33,17 +32,11 @@ def log_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_registry(spark: SparkSession, root: str) -> DataFrame:
     store = jobs.state(spark, root)
     last = store.latest_before()
-    if last is None or "registry" not in _tables_of(store, last):
+    if last is None or "registry" not in store.tables_of(last):
         raise RuntimeError("no registry snapshot has been recorded")
     return store.read("registry", last)
 
 
-def _tables_of(store: SnapshotStore, batch_id: int) -> list[str]:
-    row = (store._manifest().where(F.col("batch_id") == batch_id)
-           .select("tables").first())
-    return row["tables"].split(",") if row else []
-
-
 def read_batches(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Committed per-batch output of a job."""
     return jobs.state(spark, root).only_committed(spark.read.parquet(f"{root}/{folder}"))

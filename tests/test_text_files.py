@@ -67,3 +67,19 @@ def test_text_sink_round_trip(spark, scratch):
     write_text(df, f"{scratch}/out")
     back = spark.read.option("lineSep", "\n").text(f"{scratch}/out").collect()
     assert sorted(r.value for r in back) == sorted(v for (v,) in lines)
+
+
+def test_seed_from_whitelist_files(spark, scratch):
+    from loglens.plans.registry_jobs import seed_from_whitelist_files
+    folder = Path(scratch) / "wl"
+    folder.mkdir()
+    # Made-up whitelist files: CRLF endings, a blank line, repeats, comment and wildcard lines.
+    (folder / "a.txt").write_bytes(b"a.example\r\n\r\nb.example\r\n# comment\r\n")
+    (folder / "b.txt").write_bytes(b"b.example\n*.wild.example\nA.example \n")
+    registry = spark.createDataFrame([("b.example", 9, "0"), ("z.example", 4, "0")],
+                                     "host string, hit_count bigint, status string")
+    got = {r.host: (r.hit_count, r.status) for r in
+           seed_from_whitelist_files(spark, registry, str(folder)).collect()}
+    assert got == {"a.example": (0, "1"), "": (0, "1"), "b.example": (0, "1"),
+                   "# comment": (0, "1"), "*.wild.example": (0, "1"), "A.example ": (0, "1"),
+                   "z.example": (4, "0")}
