@@ -13,6 +13,7 @@ from loglens.operators import registry as reg
 from loglens.operators.archive import read_host_archive, write_host_archive
 from loglens.operators.ranking import add_rank, by_count_then_host
 
+# Made-up log lines for the test, covering empty, delimiter-only and padded lines.
 LINES = [
     ("a||b", "a", ["a", "b"]),
     ("a", "a", ["a"]),
@@ -126,6 +127,7 @@ def test_glob_translation(spark):
 
 
 def test_import_dump(spark):
+    # Made-up registry entries for the test, with deliberately malformed counters.
     rows = [("h1", "node-1", {"COUNT": "12", "STATUS": "0"}), ("h2", "node-1", {"COUNT": "+7", "STATUS": "1"}),
             ("h3", "node-2", {"COUNT": "-3", "STATUS": "0"}), ("h4", "node-2", {"COUNT": "007", "STATUS": "0"}),
             ("h5", "node-3", {"COUNT": " 12 ", "STATUS": "0"}), ("h6", "node-3", {"COUNT": "1.5", "STATUS": "0"}),
@@ -183,6 +185,7 @@ def test_malformed_reasons(spark):
 
 
 def test_host_archive_round_trip(spark, scratch):
+    # Made-up hosts for the test that are awkward as directory names.
     long_host = "h" * 250
     lines = ["||empty", "007||a", "h:80||b", "x/../y||c", "a.com||d", "A.com||e", "a.com||d",
              " sp ||f", "no-delim", "", "é.example||g\r", f"{long_host}||h", "h=1%2F||i", "..||j"]
