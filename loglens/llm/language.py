@@ -177,14 +177,14 @@ def learn(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     driver.  Rows with a null text or language teach nothing.
     """
     known = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).dropna()
-    share = F.lit(float(docs_per_language)) / F.col("docs")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("docs"))
-    drawn = known.join(sizes, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    sizes = known.groupBy("lang").count().collect()
+    shares = [F.when(F.col("lang") == row["lang"], docs_per_language / row["count"]) for row in sizes]
+    drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.coalesce(*shares, F.lit(0.0)) * (1 << 20))
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,%d})" % LONGEST_RUN)))
     counts = stored(drawn.select("lang", word.alias("word")).groupBy("lang", "word")
                     .agg(F.count("*").alias("n")), "language-words")
-    frames = [counts.where(F.col("lang") == row.lang).orderBy(F.desc("n"), "word")
-              .limit(words_per_language).toPandas() for row in counts.select("lang").distinct().collect()]
+    frames = [counts.where(F.col("lang") == row["lang"]).orderBy(F.desc("n"), "word")
+              .limit(words_per_language).toPandas() for row in sizes]
     frame = pd.concat(frames) if frames else pd.DataFrame({"lang": [], "word": [], "n": []})
     return fit(frame, read_pieces(vocabulary))
 
