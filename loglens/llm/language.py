@@ -169,7 +169,7 @@ def fit(counts: pd.DataFrame, pieces: list[str], rounds: int = 4, smoothing: flo
 
 def learn(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
           vocabulary: str | None = None, docs_per_language: int = 1500,
-          words_per_language: int = 10_000) -> LanguageModel:
+          words_per_language: int = 6_000) -> LanguageModel:
     """Fit a model on documents of known language.
 
     Uses the most frequent ``words_per_language`` words of about ``docs_per_language``

@@ -93,7 +93,7 @@ def fit(texts: list[str], toxic: np.ndarray, importance: np.ndarray, least_evide
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "toxic", docs_per_label: int = 2500, longest_text: int = 50_000) -> ToxicityModel:
+          label_column: str = "toxic", docs_per_label: int = 1200, longest_text: int = 50_000) -> ToxicityModel:
     """Fit a model on a bounded sample of labelled documents.
 
     At most ``docs_per_label`` documents of each label, drawn by a hash of their id, reach
