@@ -63,7 +63,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two long columns (any names), in any direction, repeats and self-links
     allowed; links with a null end are ignored.  Returns ``node`` and ``component``, the
-    smallest node reachable.  Nodes without a link to another node are not returned.
+    smallest node reachable.  Nodes that are the smallest of their own component, alone or
+    not, are not returned.
     """
     work_root(links.sparkSession)
     links = links.toDF("src", "dst").where("src <> dst").mapInPandas(_merge_locally, LINKS)

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from loglens.llm.common import stored
 from loglens.llm.url_filter import host_of
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)",
-                   re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|"                                  # comments, declarations
+                   r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|"          # tags
+                   r"</?[a-zA-Z][^<>]*\Z|"                                                # a tag cut off at the end
+                   r"([^<]+|<)", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements whose content is not text of the page, read as raw text up to their end tag.
@@ -76,8 +78,6 @@ def blocks_of(page: str | None) -> list[dict]:
 
     while at < len(page):
         found = TOKEN.match(page, at)
-        if not found:                             # an unfinished tag at the end of the page
-            break
         at = found.end()
         closing, tag, attributes, text = found.groups()
         if text:
