@@ -45,11 +45,12 @@ def fields_of(line: Column | str) -> Column:
 
 def normal_host(host: Column | str) -> Column:
     """Normal form used to find variants of one host: trim spaces, drop one final
-    ``:digits`` port, then one trailing dot, then lower-case."""
+    ``:digits`` port, then one trailing dot, then lower-case letter by letter (a capital
+    sigma or dotted I would otherwise depend on its neighbours or become two letters)."""
     h = F.trim(_col(host))
     h = F.regexp_replace(h, r":[0-9]+\z", "")
     h = F.regexp_replace(h, r"\.\z", "")
-    return F.lower(h)
+    return F.lower(F.translate(h, "\u03a3\u0130", "\u03c3i"))
 
 
 def utf16_longer_than_one(text: Column | str) -> Column:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.bits import bit_is_set, packed_words, words_literal
 from loglens.functions.bloom import FIXED_NUM_BITS, FIXED_NUM_HASHES, bloom_positions, bloom_size_for
 from loglens.functions.hosts import host_of
 from loglens.operators.registry import WHITELISTED
@@ -22,6 +23,10 @@ from loglens.operators.registry import WHITELISTED
 SCOPES = ("all", "whitelist")
 
 
+# Largest bit set kept as a constant of the plan (2 MB).
+LARGEST_CONSTANT = 1 << 24
+
+
 def _registered(registry: DataFrame, scope: str) -> DataFrame:
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}")
@@ -48,7 +53,15 @@ def bloom_bits(registry: DataFrame, num_bits: int = FIXED_NUM_BITS,
 
 def bloom_reported_hosts(hosts: DataFrame, bits: DataFrame, num_bits: int,
                          num_hashes: int) -> DataFrame:
-    """Those of the distinct ``hosts`` whose positions are all set in ``bits``."""
+    """Those of the distinct ``hosts`` whose positions are all set in ``bits``.
+
+    A set of up to ``LARGEST_CONSTANT`` bits is packed into words and tested in one
+    expression; a larger one is joined position by position.
+    """
+    if num_bits <= LARGEST_CONSTANT:
+        words = words_literal(packed_words(bits), num_bits)
+        return hosts.select("host").where(
+            F.forall(bloom_positions("host", num_bits, num_hashes), lambda p: bit_is_set(words, p)))
     exploded = hosts.select("host", F.explode(F.array_distinct(
         bloom_positions("host", num_bits, num_hashes))).alias("bit"))
     marked = exploded.join(bits.withColumn("_set", F.lit(1)), "bit", "left")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions.hosts import host_of
 from loglens.functions.text import decode_utf8
+from loglens.operators.ranking import add_rank, by_count_then_host
+from loglens.session import work_root
 from loglens.sources.messages import MESSAGE_ID, distinct_messages
 
 TP = ["topic", "partition"]
@@ -72,6 +74,8 @@ def fill_windows(index_counts: DataFrame, seconds: int = 30) -> DataFrame:
     with n = 0 for empty ones.  The range is generated in parallel by ``spark.range``
     from the two bounds; its size depends on the time span, not on the data volume."""
     spark = index_counts.sparkSession
+    work_root(spark)
+    index_counts = index_counts.checkpoint()      # used for the bounds and for the result
     bounds = index_counts.agg(F.min("w").alias("lo"), F.max("w").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "window_start timestamp, n bigint")
@@ -147,23 +151,18 @@ def late_messages(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame
                     (micros / F.lit(1_000_000.0)).alias("lateness_seconds")))
 
 
-def rate_limited_batches(messages: DataFrame, records_per_second: int = 10,
-                         interval_seconds: int = 3) -> DataFrame:
-    """Plan a backlog as rate-limited micro-batches: each batch reads at most
-    ``records_per_second * interval_seconds`` offsets of every partition, starting
-    at the partition's earliest offset.  One row per (batch, topic, partition) with
-    the offset range read and the distinct messages in it."""
-    per_batch = records_per_second * interval_seconds
-    ids = messages.select(*MESSAGE_ID, F.col("value").isNotNull().alias("_has_value")) \
-        .dropDuplicates(MESSAGE_ID)
-    # One row per topic partition; broadcasting it is bounded by the partition count.
-    start = ids.groupBy(*TP).agg(F.min("offset").alias("_start"))
-    batch_id = F.floor((F.col("offset") - F.col("_start")) / per_batch).cast("bigint")
-    return (ids.join(F.broadcast(start), TP)
-            .withColumn("batch_id", batch_id)
-            .groupBy("batch_id", *TP)
-            .agg(F.min(F.col("_start") + F.col("batch_id") * per_batch).alias("from_offset"),
-                 F.count(F.lit(1)).alias("records"),
-                 F.count(F.when(F.col("_has_value"), 1)).alias("lines"))
-            .withColumn("until_offset", F.col("from_offset") + per_batch)
-            .select("batch_id", *TP, "from_offset", "until_offset", "records", "lines"))
+def daily_rank_movement(messages: DataFrame) -> DataFrame:
+    """Rank of every host by its distinct messages of a UTC day, ties by host, with the
+    host's count and rank of the calendar day before (null without messages then).
+
+    All days are ranked in one range-partitioned sort, and a day's ranks start after the
+    last row of the day before, so no day has to fit one task.
+    """
+    counts = (distinct_messages(messages, "timestamp", "host")
+              .groupBy(utc_day(F.col("timestamp")).alias("day"), "host").agg(F.count(F.lit(1)).alias("n")))
+    placed = add_rank(counts, [F.col("day"), *by_count_then_host("n")], "place")
+    first = placed.groupBy("day").agg(F.min("place").alias("first"))
+    ranked = placed.join(first, "day").select("day", "host", "n", (F.col("place") - F.col("first") + 1).alias("rank"))
+    before = ranked.select(F.date_add("day", 1).alias("day"), "host", F.col("n").alias("previous_n"),
+                           F.col("rank").alias("previous_rank"))
+    return ranked.join(before, ["day", "host"], "left")

@@ -51,15 +51,12 @@ class SnapshotStore:
     def committed_ids(self) -> list[int]:
         return sorted(self._load())
 
-    def committed(self) -> DataFrame:
-        """Recorded batch ids as a one-column DataFrame (``batch_id``)."""
-        return self.spark.createDataFrame([(i,) for i in self.committed_ids()], "batch_id bigint")
-
     def only_committed(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` whose ``batch_id`` is recorded; partial output of a batch
-        that failed and was never re-run is ignored.  The id table has one row per
-        recorded batch."""
-        return df.join(F.broadcast(self.committed()), "batch_id", "left_semi")
+        that failed and was never re-run is ignored.  Batches are recorded in order, so
+        only the latest id is needed."""
+        last = self.latest_before()
+        return df.where(F.lit(False) if last is None else F.col("batch_id") <= last)
 
     def is_committed(self, batch_id: int) -> bool:
         return batch_id in self._load()

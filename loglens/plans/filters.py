@@ -52,6 +52,9 @@ def second_filter_bloom_export(spark: SparkSession, data_dir: str, fpp: float =
     lines = tables.log_lines(spark, data_dir)
     kept = filtering.sized_bloom_filter(lines, tables.host_registry(spark, data_dir), fpp) \
         .select(*LINE_COLUMNS)
+    path = f"{new_run_dir(spark, 'second_filter_bloom_rows')}/kept"
+    kept.write.parquet(path)      # the filter is built and applied once
+    kept = spark.read.parquet(path)
     write_text(kept, out_dir or new_run_dir(spark, "second_filter_bloom"))
     return kept
 

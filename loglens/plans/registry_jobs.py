@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loglens.operators import records
 from loglens.operators import registry as reg
 from loglens.operators.ranking import add_rank, by_count_then_host, top_k
-from loglens.plans.common import save_registry
+from loglens.plans.common import current_registry, save_registry
 from loglens.session import new_run_dir
 from loglens.sources import tables
 from loglens.sources.files import read_rotated_files, write_text
@@ -21,7 +21,7 @@ DEFAULT_WHITELIST_FILE = "whitelist-2024-03-12.txt"
 def whitelist_seed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all whitelist files into the registry (listed hosts reset to 0, '1')."""
     hosts = reg.whitelist_hosts(tables.whitelist_lines(spark, data_dir))
-    nxt = reg.load_whitelist(tables.host_registry(spark, data_dir), hosts)
+    nxt = reg.load_whitelist(current_registry(spark, data_dir, out_dir), hosts)
     return save_registry(spark, nxt, out_dir)
 
 
@@ -37,7 +37,7 @@ def whitelist_load_file(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Reload one whitelist file onto the current registry."""
     hosts = reg.whitelist_hosts(tables.whitelist_lines(spark, data_dir), file_name)
-    nxt = reg.load_whitelist(tables.host_registry(spark, data_dir), hosts)
+    nxt = reg.load_whitelist(current_registry(spark, data_dir, out_dir), hosts)
     return save_registry(spark, nxt, out_dir)
 
 
@@ -53,7 +53,7 @@ def registry_merge_counts(spark: SparkSession, data_dir: str, first_count: str =
                           out_dir: str | None = None) -> DataFrame:
     """Add the counts of all stored lines (one batch) into the registry."""
     counts = records.host_counts(tables.log_lines(spark, data_dir))
-    nxt = reg.merge_counts(tables.host_registry(spark, data_dir), counts, first_count)
+    nxt = reg.merge_counts(current_registry(spark, data_dir, out_dir), counts, first_count)
     return save_registry(spark, nxt, out_dir)
 
 
@@ -65,25 +65,28 @@ def registry_merge_counts_zero(spark: SparkSession, data_dir: str,
 
 def log_file_host_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            preview_rows: int = 10) -> DataFrame:
-    """File-driven update: count hosts in stored lines, print the largest counts,
-    merge with new hosts at 0, write the registry and list hosts longer than one
+    """File-driven update: count hosts in stored lines, store all counts and print the
+    largest ``preview_rows``, merge with new hosts at 0, write the registry and list hosts longer than one
     character."""
-    counts = records.host_counts(tables.log_lines(spark, data_dir))
+    path = f"{new_run_dir(spark, 'file_counts')}/counts"
+    records.host_counts(tables.log_lines(spark, data_dir)).write.parquet(path)
+    counts = spark.read.parquet(path)
+    print(f"counts of all hosts: {path}")
     counts.orderBy(*by_count_then_host("n")).show(preview_rows, truncate=False)
-    nxt = reg.merge_counts(tables.host_registry(spark, data_dir), counts, "zero")
+    nxt = reg.merge_counts(current_registry(spark, data_dir, out_dir), counts, "zero")
     return reg.listable(save_registry(spark, nxt, out_dir))
 
 
 def registry_put(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the attribute puts in put_id order."""
-    nxt = reg.apply_puts(tables.host_registry(spark, data_dir), tables.registry_puts(spark, data_dir))
+    nxt = reg.apply_puts(current_registry(spark, data_dir, out_dir), tables.registry_puts(spark, data_dir))
     return save_registry(spark, nxt, out_dir)
 
 
 def registry_purge(spark: SparkSession, data_dir: str, pattern: str = "*",
                    out_dir: str | None = None) -> DataFrame:
     """Delete hosts matching the glob (all hosts by default)."""
-    return save_registry(spark, reg.purge(tables.host_registry(spark, data_dir), pattern), out_dir)
+    return save_registry(spark, reg.purge(current_registry(spark, data_dir, out_dir), pattern), out_dir)
 
 
 def registry_glob_scan(spark: SparkSession, data_dir: str, pattern: str = "*") -> DataFrame:
@@ -120,14 +123,14 @@ def registry_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.status_summary(tables.host_registry(spark, data_dir))
 
 
-def host_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_ranking(spark: SparkSession, data_dir: str, registry_dir: str | None = None) -> DataFrame:
     """All registry hosts by hit count descending, then host."""
-    ranked = add_rank(tables.host_registry(spark, data_dir), by_count_then_host("hit_count"))
+    ranked = add_rank(current_registry(spark, data_dir, registry_dir), by_count_then_host("hit_count"))
     return ranked.select("rank", *reg.REGISTRY_COLUMNS)
 
 
-def host_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    head = top_k(tables.host_registry(spark, data_dir), by_count_then_host("hit_count"), k)
+def host_top_k(spark: SparkSession, data_dir: str, k: int = 10, registry_dir: str | None = None) -> DataFrame:
+    head = top_k(current_registry(spark, data_dir, registry_dir), by_count_then_host("hit_count"), k)
     return head.select("rank", *reg.REGISTRY_COLUMNS)
 
 
@@ -174,12 +177,11 @@ def traffic_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whitelist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored lines of every whitelisted host, 0 for hosts without traffic.  Lines
-    are reduced to whitelisted hosts (semi join) before counting."""
+    """Stored lines of every whitelisted host, 0 for hosts without traffic.  Lines are
+    counted per host first, so the join moves one row per host."""
     listed = (tables.host_registry(spark, data_dir)
               .where(F.col("status") == reg.WHITELISTED).select("host"))
-    lines = records.with_host(tables.log_lines(spark, data_dir)).join(listed, "host", "left_semi")
-    counts = lines.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    counts = records.host_counts(tables.log_lines(spark, data_dir))
     return (listed.join(counts, "host", "left")
             .select("host", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 

@@ -21,12 +21,18 @@ from loglens.streaming import jobs
 from loglens.streaming.sources import log_file_stream, message_file_stream, socket_line_stream
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a table for Spark's file source, which takes a single file only as a
+    pattern; the same pattern covers a table stored as a folder of part files."""
+    return f"{tables.table_path(data_dir, name)}*"
+
+
 def messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return message_file_stream(spark, data_dir, glob="log_messages.parquet")
+    return message_file_stream(spark, stream_path(data_dir, "log_messages"))
 
 
 def log_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_file_stream(spark, data_dir, glob="log_lines.parquet")
+    return log_file_stream(spark, stream_path(data_dir, "log_lines"))
 
 
 def latest_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +53,7 @@ def stream_count_and_archive(spark: SparkSession, data_dir: str, root: str | Non
     returns the registry after the stream."""
     root = root or new_run_dir(spark, "count_and_archive")
     jobs.run(jobs.count_and_archive(spark, messages_stream(spark, data_dir),
-                                    tables.host_registry(spark, data_dir), root))
+                                    tables.host_registry(spark, data_dir), root, layout="raw"))
     return latest_registry(spark, root)
 
 
@@ -104,7 +110,8 @@ def second_filter_stream(spark: SparkSession, data_dir: str, root: str | None =
 def stream_host_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_run_dir(spark, "stream_host_counts")
     jobs.run(jobs.host_counts_per_file(spark, log_lines_stream(spark, data_dir), root))
-    return read_batches(spark, root, "counts").drop("batch_id")
+    return (read_batches(spark, root, "counts").groupBy("file_name", "host")
+            .agg(F.sum("n").cast("bigint").alias("n")))
 
 
 def stream_registry_one(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -129,7 +136,7 @@ def log_forward_to_topic(spark: SparkSession, data_dir: str, root: str | None =
 
 def socket_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_run_dir(spark, "socket_word_count")
-    stream = socket_line_stream(spark, data_dir, glob="socket_lines.parquet")
+    stream = socket_line_stream(spark, stream_path(data_dir, "socket_lines"))
     jobs.run(jobs.word_counts_per_second(spark, stream, root))
     return (read_batches(spark, root, "counts")
             .groupBy("second_start", "word").agg(F.sum("n").cast("bigint").alias("n")))

@@ -29,13 +29,13 @@ def host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine lines without a usable host into a rejects table and return it;
-    the other rows are passed on unchanged to a clean table."""
+    """Quarantine lines without a usable host and return them.  One pass writes all lines,
+    parted into ``usable=false`` and, unchanged, ``usable=true``."""
     out = out_dir or new_run_dir(spark, "quarantine")
-    rejects, passed = records.split_malformed(tables.log_lines(spark, data_dir))
-    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
-    passed.write.mode("errorifexists").parquet(f"{out}/clean")
-    return spark.read.parquet(f"{out}/rejects")
+    tagged = tables.log_lines(spark, data_dir).withColumn("reason", records.malformed_reason())
+    (tagged.withColumn("usable", F.col("reason").isNull())
+     .write.mode("errorifexists").partitionBy("usable").parquet(f"{out}/lines"))
+    return spark.read.schema(tagged.schema).parquet(f"{out}/lines/usable=false")
 
 
 def host_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,11 +99,9 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.late_messages(tables.log_messages(spark, data_dir))
 
 
-def rate_limited_batches(spark: SparkSession, data_dir: str, records_per_second: int = 10,
-                         interval_seconds: int = 3) -> DataFrame:
-    """The micro-batches a rate-limited stream takes through the message backlog."""
-    return msg.rate_limited_batches(tables.log_messages(spark, data_dir),
-                                    records_per_second, interval_seconds)
+def daily_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily host ranking by traffic, with each host's place of the day before."""
+    return msg.daily_rank_movement(tables.log_messages(spark, data_dir))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what
@@ -193,3 +191,11 @@ p AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY
 SELECT topic, "partition", "offset", "timestamp", prior_max,
        (epoch_us(prior_max) - epoch_us("timestamp")) / 1000000.0 AS lateness_seconds
 FROM p WHERE "timestamp" < prior_max"""
+
+DAILY_RANK_MOVEMENT_SQL = f"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(value) AS line
+           FROM log_messages WHERE value IS NOT NULL),
+c AS (SELECT CAST("timestamp" AS DATE) AS day, {_HOST} AS host, count(*) AS n FROM m GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, encode(host)) AS rank FROM c)
+SELECT r.day, r.host, r.n, r.rank, p.n AS previous_n, p.rank AS previous_rank
+FROM r LEFT JOIN r p ON p.host = r.host AND p.day = r.day - 1"""

@@ -24,7 +24,7 @@ from loglens.operators.messages import window_index
 from loglens.operators.ranking import by_count_then_host
 from loglens.operators.snapshots import SnapshotStore
 from loglens.session import session_conf
-from loglens.streaming import ledger
+from loglens.streaming.ledger import ledger_for
 
 # A step gets (batch rows, batch id, previous recorded batch id) and returns the
 # names of the snapshot tables it wrote.
@@ -51,26 +51,26 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "p
 class MessageBatchHandler:
     """Exactly-once processing of message micro-batches.
 
-    Each batch is reduced to messages past the recorded positions (copies removed),
-    decoded to lines, passed to every step, and recorded with the new positions.
+    Each batch is reduced to messages not processed before (copies removed), decoded to
+    lines, passed to every step, and recorded in the ledger.  ``in_order`` says that the
+    source delivers each topic partition in offset order, as Kafka does.
     """
 
-    def __init__(self, store: SnapshotStore, steps: list[Step]):
+    def __init__(self, store: SnapshotStore, steps: list[Step], in_order: bool = False):
         self.store = store
         self.steps = steps
+        self.ledger = ledger_for(store, in_order)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id):
             return
         prev = self.store.latest_before(batch_id)
-        positions = self.store.read(ledger.POSITIONS, prev) if prev is not None else None
-        fresh = ledger.unseen(batch, positions)
-        lines = message_lines(fresh).persist()
+        lines = message_lines(self.ledger.unseen(batch, batch_id)).persist()
         try:
-            written = [ledger.POSITIONS]
+            written = []
             for step in self.steps:
                 written += step(lines, batch_id, prev)
-            self.store.write(ledger.POSITIONS, batch_id, ledger.advance(positions, batch))
+            written += self.ledger.record(batch, lines, batch_id)
             self.store.commit(batch_id, written)
         finally:
             lines.unpersist()

@@ -15,6 +15,7 @@ from loglens.operators import filtering
 from loglens.operators.snapshots import SnapshotStore
 from loglens.operators.words import per_second_word_counts
 from loglens.streaming import handlers as h
+from loglens.streaming.ledger import ledger_for
 
 AVAILABLE_NOW = "available-now"
 
@@ -47,7 +48,8 @@ def state(spark: SparkSession, root: str) -> SnapshotStore:
 
 def count_and_archive(spark: SparkSession, messages: DataFrame, registry: DataFrame, root: str,
                       first_count: str = "actual", trigger: str = AVAILABLE_NOW,
-                      preview: int = 10, layout: str = "positioned") -> StreamingQuery:
+                      preview: int = 10, layout: str = "positioned",
+                      in_order: bool = False) -> StreamingQuery:
     """Count lines per host, add the counts into the registry, archive raw lines per
     batch and print each batch's largest counts."""
     store = state(spark, root)
@@ -55,38 +57,42 @@ def count_and_archive(spark: SparkSession, messages: DataFrame, registry: DataFr
              h.batch_archive_step(f"{root}/archive", layout)]
     if preview:
         steps.insert(0, h.preview_step(preview))
-    return start(messages, h.MessageBatchHandler(store, steps), root, trigger)
+    return start(messages, h.MessageBatchHandler(store, steps, in_order), root, trigger)
 
 
 def count_and_host_archive(spark: SparkSession, messages: DataFrame, registry: DataFrame, root: str,
-                           seconds: int = 30, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                           seconds: int = 30, trigger: str = AVAILABLE_NOW,
+                           in_order: bool = False) -> StreamingQuery:
     """Add host counts into the registry, archive raw lines by window and host, and
     record per-window line counts for the window report."""
     store = state(spark, root)
     steps = [h.registry_step(store, registry, "actual"),
              h.window_host_archive_step(f"{root}/archive", seconds),
              h.window_counts_step(f"{root}/window_counts", seconds)]
-    return start(messages, h.MessageBatchHandler(store, steps), root, trigger)
+    return start(messages, h.MessageBatchHandler(store, steps, in_order), root, trigger)
 
 
 def archive_batches(spark: SparkSession, messages: DataFrame, root: str,
-                    trigger: str = AVAILABLE_NOW, layout: str = "positioned") -> StreamingQuery:
+                    trigger: str = AVAILABLE_NOW, layout: str = "positioned",
+                    in_order: bool = False) -> StreamingQuery:
     """Archive each batch's distinct messages under its batch id."""
     store = state(spark, root)
     step = h.batch_archive_step(f"{root}/archive", layout)
-    return start(messages, h.MessageBatchHandler(store, [step]), root, trigger)
+    return start(messages, h.MessageBatchHandler(store, [step], in_order), root, trigger)
 
 
 def decode_messages(spark: SparkSession, messages: DataFrame, root: str,
-                    trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                    trigger: str = AVAILABLE_NOW,
+                    in_order: bool = False) -> StreamingQuery:
     """Decoded distinct messages, written per batch to ``<root>/lines``."""
     store = state(spark, root)
     step = h.rows_step(f"{root}/lines", ["key", "line", "topic", "partition", "offset", "timestamp"])
-    return start(messages, h.MessageBatchHandler(store, [step]), root, trigger)
+    return start(messages, h.MessageBatchHandler(store, [step], in_order), root, trigger)
 
 
 def filter_unregistered(spark: SparkSession, messages: DataFrame, registry: DataFrame, root: str,
-                        trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                        trigger: str = AVAILABLE_NOW,
+                        in_order: bool = False) -> StreamingQuery:
     """Distinct messages whose host is not registered, written per batch."""
     store = state(spark, root)
 
@@ -94,15 +100,16 @@ def filter_unregistered(spark: SparkSession, messages: DataFrame, registry: Data
         return filtering.second_filter(lines.drop("host"), registry, "all")
 
     step = h.rows_step(f"{root}/kept", ["topic", "partition", "offset", "line"], keep)
-    return start(messages, h.MessageBatchHandler(store, [step]), root, trigger)
+    return start(messages, h.MessageBatchHandler(store, [step], in_order), root, trigger)
 
 
 def window_counts(spark: SparkSession, messages: DataFrame, root: str, seconds: int = 30,
-                  trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+                  trigger: str = AVAILABLE_NOW,
+                  in_order: bool = False) -> StreamingQuery:
     """Per-window line counts of distinct messages, recorded per batch."""
     store = state(spark, root)
     step = h.window_counts_step(f"{root}/window_counts", seconds)
-    return start(messages, h.MessageBatchHandler(store, [step]), root, trigger)
+    return start(messages, h.MessageBatchHandler(store, [step], in_order), root, trigger)
 
 
 def host_counts_per_file(spark: SparkSession, lines: DataFrame, root: str,
@@ -174,31 +181,29 @@ class FanInHandler:
     """Merged stream of messages and stored lines: messages pass the exactly-once
     ledger, stored lines pass as they are; every line is kept with its source."""
 
-    def __init__(self, store: SnapshotStore, path: str):
+    def __init__(self, store: SnapshotStore, path: str, in_order: bool = False):
         self.store = store
         self.path = path
+        self.ledger = ledger_for(store, in_order)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id):
             return
-        prev = self.store.latest_before(batch_id)
-        positions = self.store.read(h.ledger.POSITIONS, prev) if prev is not None else None
         raw = batch.where(F.col("value").isNotNull() | F.col("line").isNotNull()).persist()
         try:
             msgs = raw.where(F.col("source_kind") == "message").drop("line")
-            fresh = h.ledger.unseen(msgs, positions)
-            from_msgs = h.message_lines(fresh).select(F.col("topic").alias("source"), "line")
+            fresh = h.message_lines(self.ledger.unseen(msgs, batch_id))
             from_files = raw.where(F.col("source_kind") == "file").select(
                 F.lit("file").alias("source"), "line")
-            h.write_batch_partition(from_msgs.unionByName(from_files), self.path, batch_id)
-            self.store.write(h.ledger.POSITIONS, batch_id, h.ledger.advance(positions, msgs))
-            self.store.commit(batch_id, [h.ledger.POSITIONS])
+            merged = fresh.select(F.col("topic").alias("source"), "line").unionByName(from_files)
+            h.write_batch_partition(merged, self.path, batch_id)
+            self.store.commit(batch_id, self.ledger.record(msgs, fresh, batch_id))
         finally:
             raw.unpersist()
 
 
 def fan_in(spark: SparkSession, messages: DataFrame, lines: DataFrame, root: str,
-           trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+           trigger: str = AVAILABLE_NOW, in_order: bool = False) -> StreamingQuery:
     """Merge message and file streams into one stream of (source, line)."""
     m = messages.select(F.lit("message").alias("source_kind"), "key", "value", "topic",
                         "partition", "offset", "timestamp",
@@ -207,4 +212,5 @@ def fan_in(spark: SparkSession, messages: DataFrame, lines: DataFrame, root: str
                      F.lit(None).cast("binary").alias("value"), F.lit(None).cast("string").alias("topic"),
                      F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
                      F.lit(None).cast("timestamp").alias("timestamp"), "line")
-    return start(m.unionByName(f), FanInHandler(state(spark, root), f"{root}/merged"), root, trigger)
+    return start(m.unionByName(f), FanInHandler(state(spark, root), f"{root}/merged", in_order),
+                 root, trigger)

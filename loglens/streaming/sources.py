@@ -8,14 +8,21 @@ from pyspark.sql import types as T
 from loglens.sources.tables import LOG_LINES_SCHEMA, MESSAGES_SCHEMA, SOCKET_LINES_SCHEMA
 
 
+# Input size of a micro-batch, so that a backlog is never one batch.
+BYTES_PER_TRIGGER = 16 << 30
+
+
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files of a folder as a stream; each file is read once."""
+    """New Parquet files of a folder as a stream; each file is read once.  A backlog is
+    worked through in batches of bounded size."""
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return reader.parquet(path)
 
 

@@ -196,3 +196,27 @@ def test_host_archive_round_trip(spark, scratch):
     got = sorted((r.host, r.line) for r in back.collect())
     want = sorted((line.split("||", 1)[0], line) for line in lines)
     assert got == want
+
+
+def test_jobs_in_one_folder_continue_one_registry(spark, sf0001, scratch):
+    from loglens.plans import registry_jobs as jobs
+    seeded = {r.host: r.hit_count for r in jobs.whitelist_seed(spark, sf0001, scratch).collect()}
+    counts = {r.host: r.n for r in records.host_counts(spark.read.parquet(f"{sf0001}/log_lines.parquet")).collect()}
+    merged = jobs.registry_merge_counts(spark, sf0001, out_dir=scratch)
+    want = {h: seeded.get(h, 0) + counts.get(h, 0) for h in seeded.keys() | counts.keys()}
+    assert {r.host: r.hit_count for r in merged.collect()} == want
+    assert jobs.host_top_k(spark, sf0001, 1, registry_dir=scratch).first().hit_count == max(want.values())
+
+
+def test_any_host_survives_the_archive(spark, scratch):
+    from loglens.operators.archive import read_host_archive, write_host_archive
+    hosts = ["/" * 90, "x" * 250, "", "007", "a:80", "..", "é"]     # made up for the test
+    lines = spark.createDataFrame([(f"{h}||rest",) for h in hosts], "line string")
+    write_host_archive(lines, f"{scratch}/archive")
+    assert {r.host for r in read_host_archive(spark, f"{scratch}/archive").collect()} == set(hosts)
+
+
+def test_variants_with_a_final_sigma_meet(spark):
+    from loglens.functions.hosts import normal_host
+    rows = spark.createDataFrame([("\u0391\u03a3",), ("\u03b1\u03c3:80",)], "h string")
+    assert rows.select(normal_host("h")).distinct().count() == 1

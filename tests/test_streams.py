@@ -145,3 +145,30 @@ def test_raw_archive_layout_keeps_lines_unchanged(spark, sf0001, scratch):
     assert_same(text.withColumnRenamed("value", "line"), sf0001,
                 ALL_MESSAGES_SQL.replace('SELECT topic, "partition", "offset", line FROM m',
                                          "SELECT line FROM m"))
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_tables_stored_as_folders_give_the_same(spark, sf0001, scratch, name):
+    job, sql = CASES[name]
+    for table in ("log_messages", "log_lines", "socket_lines"):
+        (spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(4)
+         .write.parquet(f"{scratch}/{table}.parquet"))
+    spark.read.parquet(f"{sf0001}/host_registry.parquet").write.parquet(f"{scratch}/host_registry.parquet")
+    assert_same(job(spark, scratch), sf0001, sql)
+
+
+def test_messages_in_any_order_are_counted_once(spark, sf0001, scratch):
+    """Messages fall into files at random, copies included; one file per batch, with a
+    restart in between, ends like a single batch."""
+    messages = spark.read.parquet(f"{sf0001}/log_messages.parquet").withColumn("part", F.floor(F.rand(3) * 4))
+    registry = spark.read.parquet(f"{sf0001}/host_registry.parquet").select("host", "hit_count", "status")
+    src, root = f"{scratch}/src", f"{scratch}/job"
+    for parts in ([0, 1], [2, 3]):
+        for part in parts:
+            copies = messages.where(F.col("part") == (part + 1) % 4).limit(20)
+            (messages.where(F.col("part") == part).union(copies).drop("part").coalesce(1)
+             .write.parquet(f"{src}/f{part}"))
+        stream = message_file_stream(spark, f"{src}/*", max_files_per_trigger=1)
+        jobs.run(jobs.count_and_archive(spark, stream, registry, root, preview=0))
+    assert len(jobs.state(spark, root).committed_ids()) == 4
+    assert_same(streams.latest_registry(spark, root), sf0001, streams.STREAM_COUNT_AND_ARCHIVE_SQL)
