@@ -28,7 +28,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"          # marks the beginning of a word in the vocabulary
 LONGEST_RUN = 40          # longer runs of letters are scored in stretches of this length
 RARE = 1e-7               # probability of a letter that no piece covers
-KNOWN_WORDS = 1 << 20     # word scores a task remembers; more only cost time
+KNOWN_WORDS = 1 << 18     # word scores a task remembers; more only cost time
 UNKNOWN = "und"
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6)        # lengths of the word beginnings used as features
-KNOWN_WORDS = 1 << 20       # word weights a task remembers; more only cost time
+KNOWN_WORDS = 1 << 18       # word weights a task remembers; more only cost time
 
 
 def features_of(word: str) -> list[str]:
