@@ -140,8 +140,10 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
     removed = (seen.join(sizes, "host").groupBy("host", "path")
                .agg((1 - F.sum(entropy * F.col("shown")) / F.sum("shown")).alias("importance"))
                .where(F.col("importance") < least_importance)
-               .groupBy("host").agg(F.collect_set("path").alias("removed"), F.lit(False).alias("marked")))
+               .groupBy("host").agg(F.collect_set("path").alias("removed")))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["path"]), F.lit(False)))
-    text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n")
-    return (blocks.join(removed, ["host", "marked"], "left").select("page_id", "url", text.alias("text"))
+    judged = blocks.where(~F.col("marked")).join(removed, "host", "left").withColumn("blocks", kept)
+    columns = ["page_id", "url", "blocks"]
+    return (blocks.where("marked").select(*columns).union(judged.select(*columns))
+            .select("page_id", "url", F.array_join(F.transform("blocks", lambda b: b["text"]), "\n").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
