@@ -14,10 +14,10 @@ import argparse
 import inspect
 import sys
 
-from loglens.plans import archives, filters, registry_jobs, streams, traffic, words
+from loglens.plans import archives, filters, registry_jobs, streams, traffic, uploads, words
 from loglens.session import build_session
 
-MODULES = (traffic, registry_jobs, filters, words, archives, streams)
+MODULES = (traffic, registry_jobs, filters, words, archives, streams, uploads)
 
 
 def jobs() -> dict:

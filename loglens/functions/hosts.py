@@ -45,12 +45,25 @@ def fields_of(line: Column | str) -> Column:
 
 def normal_host(host: Column | str) -> Column:
     """Normal form used to find variants of one host: trim spaces, drop one final
-    ``:digits`` port, then one trailing dot, then lower-case letter by letter (a capital
-    sigma or dotted I would otherwise depend on its neighbours or become two letters)."""
-    h = F.trim(_col(host))
-    h = F.regexp_replace(h, r":[0-9]+\z", "")
-    h = F.regexp_replace(h, r"\.\z", "")
-    return F.lower(F.translate(h, "\u03a3\u0130", "\u03c3i"))
+    ``:digits`` port, then one trailing dot, then lower-case."""
+    return simple_lower(_without_port_and_dot(F.trim(_col(host))))
+
+
+def simple_lower(text: Column) -> Column:
+    """Lower case letter by letter: a capital sigma or dotted I would otherwise depend on
+    its neighbours or become two letters."""
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
+
+
+def _without_port_and_dot(host: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(host, r":[0-9]+\z", ""), r"\.\z", "")
+
+
+def normal_entry(entry: Column | str) -> Column:
+    """Normal form of a whitelist entry or host, which may be written as a URL: as
+    :func:`normal_host`, but without scheme and path."""
+    h = simple_lower(F.trim(_col(entry)))
+    return _without_port_and_dot(F.substring_index(F.regexp_replace(h, r"\Ahttps?://", ""), "/", 1))
 
 
 def utf16_longer_than_one(text: Column | str) -> Column:

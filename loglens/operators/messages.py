@@ -8,6 +8,8 @@ over many tasks instead of one window partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,20 +71,20 @@ def window_index(ts, seconds: int) -> F.Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def fill_windows(index_counts: DataFrame, seconds: int = 30) -> DataFrame:
-    """Expand (window index ``w``, n) to every window from the first to the last,
-    with n = 0 for empty ones.  The range is generated in parallel by ``spark.range``
+def fill_windows(index_counts: DataFrame, seconds: int = 30, counts: Sequence[str] = ("n",)) -> DataFrame:
+    """Expand (window index ``w``, ``counts``) to every window from the first to the last,
+    with counts of 0 for empty ones.  The range is generated in parallel by ``spark.range``
     from the two bounds; its size depends on the time span, not on the data volume."""
     spark = index_counts.sparkSession
     work_root(spark)
     index_counts = index_counts.checkpoint()      # used for the bounds and for the result
     bounds = index_counts.agg(F.min("w").alias("lo"), F.max("w").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return spark.createDataFrame([], "window_start timestamp, n bigint")
+        return spark.createDataFrame([], ", ".join(["window_start timestamp", *(f"{c} bigint" for c in counts)]))
     windows = spark.range(bounds["lo"], bounds["hi"] + 1).withColumnRenamed("id", "w")
     return (windows.join(index_counts, "w", "left")
             .select(F.timestamp_micros(F.col("w") * F.lit(seconds * 1_000_000)).alias("window_start"),
-                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+                    *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts)))
 
 
 def window_counts(messages: DataFrame, seconds: int = 30) -> DataFrame:

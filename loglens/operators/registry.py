@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.counts import parse_count
 from loglens.functions.glob import glob_matches
-from loglens.functions.hosts import utf16_longer_than_one
+from loglens.functions.hosts import normal_entry, utf16_longer_than_one
 from loglens.functions.text import strip_one_cr
 
 WHITELISTED = "1"
@@ -169,3 +169,16 @@ def classify(counts: DataFrame, registry: DataFrame) -> DataFrame:
 def lookup(hosts: DataFrame, registry: DataFrame, attrs=("hit_count", "status")) -> DataFrame:
     """Registry attributes for each host, null where the host is not registered."""
     return hosts.select("host").join(registry.select("host", *attrs), "host", "left")
+
+
+def near_misses(entries: DataFrame, counts: DataFrame) -> DataFrame:
+    """Lines that each whitelist entry (host) matches exactly, and the hosts and lines that
+    share only its normal form.  ``counts`` holds (host, n) with distinct hosts."""
+    alike = (counts.groupBy(normal_entry("host").alias("_form"))
+             .agg(F.count(F.lit(1)).alias("_hosts"), F.sum("n").alias("_lines")))
+    exact = F.coalesce(F.col("n"), F.lit(0))
+    return (entries.select("host", normal_entry("host").alias("_form"))
+            .join(counts, "host", "left").join(alike, "_form", "left")
+            .select(F.col("host").alias("entry"), exact.alias("exact_lines"),
+                    (F.coalesce("_hosts", F.lit(0)) - F.col("n").isNotNull().cast("int")).alias("near_hosts"),
+                    (F.coalesce("_lines", F.lit(0)) - exact).alias("near_lines")))

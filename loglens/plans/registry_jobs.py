@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from loglens.operators import records
 from loglens.operators import registry as reg
+from loglens.operators.filtering import second_filter
 from loglens.operators.ranking import add_rank, by_count_then_host, top_k
 from loglens.plans.common import current_registry, save_registry
+from loglens.plans.streams import count_messages
 from loglens.session import new_run_dir
 from loglens.sources import tables
 from loglens.sources.files import read_rotated_files, write_text
@@ -186,6 +188,29 @@ def whitelist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("host", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 
+def whitelist_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored traffic that every whitelist entry matches, and what it misses only because
+    the host is written in another way."""
+    entries = reg.whitelist_hosts(tables.whitelist_lines(spark, data_dir))
+    return reg.near_misses(entries, records.host_counts(tables.log_lines(spark, data_dir)))
+
+
+def registry_lifecycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One registry through all jobs: seed it from the whitelist, count the message stream
+    into it, apply the puts, then rank it and filter the stored lines by it.
+
+    Every job stores the registry under ``<root>/registry`` and the next one starts there.
+    Lines of unregistered hosts go to ``<root>/unregistered`` as text.
+    """
+    root = root or new_run_dir(spark, "registry_lifecycle")
+    registry_dir = f"{root}/registry"
+    seeded = whitelist_seed(spark, data_dir, registry_dir)
+    save_registry(spark, count_messages(spark, data_dir, seeded, f"{root}/stream"), registry_dir)
+    final = registry_put(spark, data_dir, registry_dir)
+    write_text(second_filter(tables.log_lines(spark, data_dir), final), f"{root}/unregistered")
+    return host_ranking(spark, data_dir, registry_dir)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what
 # the jobs above return; the test suite compares each job with it.
 
@@ -290,3 +315,23 @@ FROM host_registry r LEFT JOIN {_COUNTS} c ON r.host = c.host WHERE r.status = '
 TRAFFIC_RANKING_SQL = f"""
 SELECT row_number() OVER (ORDER BY hit_count DESC, host) AS rank, host, hit_count, status
 FROM ({REGISTRY_MERGE_COUNTS_SQL})"""
+
+_NORMAL_FORM = r"""regexp_replace(regexp_replace(split_part(regexp_replace(
+    lower(trim({0}, ' ')), '^https?://', ''), '/', 1), ':[0-9]+$', ''), '\.$', '')"""
+
+WHITELIST_NEAR_MISSES_SQL = f"""
+WITH e AS (SELECT DISTINCT {_WL_HOST} AS entry FROM whitelist_lines), c AS {_COUNTS}
+SELECT entry, coalesce(sum(n) FILTER (WHERE host = entry), 0)::BIGINT AS exact_lines,
+       count(host) FILTER (WHERE host <> entry) AS near_hosts,
+       coalesce(sum(n) FILTER (WHERE host <> entry), 0)::BIGINT AS near_lines
+FROM e LEFT JOIN c ON {_NORMAL_FORM.format('entry')} = {_NORMAL_FORM.format('host')} GROUP BY 1"""
+
+REGISTRY_LIFECYCLE_SQL = f"""
+WITH s AS ({WHITELIST_SEED_SQL}),
+m AS (SELECT DISTINCT topic, "partition", "offset", split_part(decode(value), '||', 1) AS host
+      FROM log_messages WHERE value IS NOT NULL),
+c AS (SELECT host, count(*) AS n FROM m GROUP BY 1),
+k AS (SELECT coalesce(s.host, c.host) AS host, coalesce(s.hit_count, 0) + coalesce(c.n, 0) AS hit_count,
+             coalesce(s.status, '0') AS status FROM s FULL JOIN c ON s.host = c.host),
+f AS ({REGISTRY_PUT_SQL.replace('host_registry', 'k')})
+SELECT row_number() OVER (ORDER BY hit_count DESC NULLS LAST, host) AS rank, host, hit_count, status FROM f"""

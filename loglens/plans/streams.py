@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from loglens.functions.hosts import host_of
 from loglens.operators.archive import read_positioned
-from loglens.operators.messages import fill_windows
+from loglens.operators.messages import fill_windows, window_index
 from loglens.session import new_run_dir
 from loglens.sources import tables
+from loglens.sources.messages import distinct_messages
 from loglens.streaming import handlers as h
 from loglens.streaming import jobs
 from loglens.streaming.sources import log_file_stream, message_file_stream, socket_line_stream
@@ -57,6 +58,12 @@ def stream_count_and_archive(spark: SparkSession, data_dir: str, root: str | Non
     return latest_registry(spark, root)
 
 
+def count_messages(spark: SparkSession, data_dir: str, registry: DataFrame, root: str) -> DataFrame:
+    """``registry`` with the hosts of all streamed messages counted into it."""
+    jobs.run(jobs.count_hosts(spark, messages_stream(spark, data_dir), registry, root))
+    return latest_registry(spark, root)
+
+
 def stream_count_and_host_archive(spark: SparkSession, data_dir: str,
                                   root: str | None = None) -> DataFrame:
     """Update the registry and archive lines by 30-second window and host; returns
@@ -86,6 +93,23 @@ def stream_window_counts(spark: SparkSession, data_dir: str, root: str | None =
     return window_report(spark, root)
 
 
+def host_archive_window_report(spark: SparkSession, data_dir: str, root: str | None = None,
+                               seconds: int = 30) -> DataFrame:
+    """Check an archive by window and host against its stream: lines found in the archive
+    and messages streamed, for every window."""
+    root = root or new_run_dir(spark, "window_archive")
+    jobs.run(jobs.archive_windows(spark, messages_stream(spark, data_dir), root, seconds))
+    archived = (read_batches(spark, root, "archive")
+                .select(window_index(F.col("window_start"), seconds).alias("w"), F.lit(1).alias("archived"),
+                        F.lit(0).alias("streamed")))
+    streamed = (distinct_messages(tables.log_messages(spark, data_dir), "timestamp")
+                .select(window_index(F.col("timestamp"), seconds).alias("w"), F.lit(0).alias("archived"),
+                        F.lit(1).alias("streamed")))
+    both = archived.unionByName(streamed).groupBy("w").agg(F.sum("archived").alias("archived"),
+                                                           F.sum("streamed").alias("streamed"))
+    return fill_windows(both, seconds, ["archived", "streamed"])
+
+
 def batch_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Archive each batch of the message stream; returns the archive read back."""
     root = root or new_run_dir(spark, "batch_archive")
@@ -211,3 +235,6 @@ STREAM_WINDOW_COUNTS_SQL = _DISTINCT_MESSAGES + """
 g AS (SELECT unnest(range(min(w), max(w) + 1)) AS w FROM c)
 SELECT make_timestamp(g.w * 30000000) AS window_start, coalesce(c.n, 0) AS n
 FROM g LEFT JOIN c USING (w)"""
+
+HOST_ARCHIVE_WINDOW_REPORT_SQL = f"""
+SELECT window_start, n AS archived, n AS streamed FROM ({STREAM_WINDOW_COUNTS_SQL})"""

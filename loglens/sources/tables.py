@@ -53,6 +53,14 @@ SOCKET_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Whole text files as senders upload them.
+LOG_FILES_SCHEMA = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("uploaded_at", T.TimestampType()),
+    T.StructField("content", T.StringType()),
+])
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -91,3 +99,8 @@ def registry_puts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def socket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "socket_lines").select("received_at", "line")
+
+
+def log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded text files: upload_id, file_name, uploaded_at, content."""
+    return read_table(spark, data_dir, "log_files").select(*LOG_FILES_SCHEMA.names)

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators import filtering
+from loglens.operators.messages import window_start
 from loglens.operators.snapshots import SnapshotStore
 from loglens.operators.words import per_second_word_counts
+from loglens.sources.messages import MESSAGE_ID
 from loglens.streaming import handlers as h
 from loglens.streaming.ledger import ledger_for
 
@@ -60,6 +62,15 @@ def count_and_archive(spark: SparkSession, messages: DataFrame, registry: DataFr
     return start(messages, h.MessageBatchHandler(store, steps, in_order), root, trigger)
 
 
+def count_hosts(spark: SparkSession, messages: DataFrame, registry: DataFrame, root: str,
+                first_count: str = "actual", trigger: str = AVAILABLE_NOW,
+                in_order: bool = False) -> StreamingQuery:
+    """Add the host counts of distinct messages into the registry, one snapshot per batch."""
+    store = state(spark, root)
+    step = h.registry_step(store, registry, first_count)
+    return start(messages, h.MessageBatchHandler(store, [step], in_order), root, trigger)
+
+
 def count_and_host_archive(spark: SparkSession, messages: DataFrame, registry: DataFrame, root: str,
                            seconds: int = 30, trigger: str = AVAILABLE_NOW,
                            in_order: bool = False) -> StreamingQuery:
@@ -72,6 +83,20 @@ def count_and_host_archive(spark: SparkSession, messages: DataFrame, registry: D
     return start(messages, h.MessageBatchHandler(store, steps, in_order), root, trigger)
 
 
+def archive_windows(spark: SparkSession, messages: DataFrame, root: str, seconds: int = 30,
+                    trigger: str = AVAILABLE_NOW, in_order: bool = False) -> StreamingQuery:
+    """Archive lines under their window and host in few large files: sorted by both, so that
+    a reader of one window or host skips the rest.  Lines with line breaks stay whole."""
+    store = state(spark, root)
+
+    def routed(lines: DataFrame) -> DataFrame:
+        return (lines.withColumn("window_start", window_start(F.col("timestamp"), seconds))
+                .orderBy("window_start", "host"))
+
+    step = h.rows_step(f"{root}/archive", ["window_start", "host", *MESSAGE_ID, "line"], routed)
+    return start(messages, h.MessageBatchHandler(store, [step], in_order), root, trigger)
+
+
 def archive_batches(spark: SparkSession, messages: DataFrame, root: str,
                     trigger: str = AVAILABLE_NOW, layout: str = "positioned",
                     in_order: bool = False) -> StreamingQuery:

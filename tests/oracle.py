@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["log_lines", "log_messages", "whitelist_lines", "registry_dump", "host_registry",
-          "registry_puts", "socket_lines"]
+          "registry_puts", "socket_lines", "log_files"]
 
 
 def duck(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

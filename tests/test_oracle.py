@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from loglens.plans import archives, filters, registry_jobs, traffic, words
+from loglens.plans import archives, filters, registry_jobs, streams, traffic, uploads, words
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -61,6 +61,14 @@ CASES = {
     "tokenize": (words.tokenize, words.TOKENIZE_SQL),
     "word_counts": (words.word_counts, words.WORD_COUNTS_SQL),
     "host_archive": (archives.host_archive, archives.HOST_ARCHIVE_SQL),
+    "host_archive_window_report": (streams.host_archive_window_report, streams.HOST_ARCHIVE_WINDOW_REPORT_SQL),
+    "registry_lifecycle": (registry_jobs.registry_lifecycle, registry_jobs.REGISTRY_LIFECYCLE_SQL),
+    "whitelist_near_misses": (registry_jobs.whitelist_near_misses, registry_jobs.WHITELIST_NEAR_MISSES_SQL),
+    "log_scan": (uploads.log_scan, uploads.LOG_SCAN_SQL),
+    "log_intake": (uploads.log_intake, uploads.LOG_INTAKE_SQL),
+    "registry_snapshot_history": (uploads.registry_snapshot_history, uploads.REGISTRY_SNAPSHOT_HISTORY_SQL),
+    "second_filter_text_roundtrip": (uploads.second_filter_text_roundtrip,
+                                     uploads.SECOND_FILTER_TEXT_ROUNDTRIP_SQL),
 }
 
 
