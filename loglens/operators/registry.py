@@ -66,16 +66,28 @@ def merge_counts(registry: DataFrame, counts: DataFrame, first_count: str = "act
         F.when(known, F.col("status")).otherwise(F.lit(SEEN_IN_TRAFFIC)).alias("status"))
 
 
-def merge_file_counts_first_one(registry: DataFrame, file_counts: DataFrame) -> DataFrame:
-    """Apply per-file counts (file_name, host, n) one file after another in
-    file_name order, where a host's first file counts 1 if the host is new.
+def first_files(file_counts: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Per host its first file by name, the lines ``first_n`` there and the ``total`` lines.
+
+    ``before`` is the result for earlier counts (file_name, host, n).  The rows of a file may
+    be spread over any number of calls.
+    """
+    parts = file_counts.select("host", F.col("file_name").alias("first_file"), F.col("n").alias("first_n"),
+                               F.col("n").alias("total"))
+    if before is not None:
+        parts = parts.unionByName(before)
+    return (parts.groupBy("host", "first_file").agg(F.sum("first_n").alias("first_n"), F.sum("total").alias("total"))
+            .groupBy("host").agg(F.min("first_file").alias("first_file"),
+                                 F.min_by("first_n", "first_file").alias("first_n"), F.sum("total").alias("total")))
+
+
+def merge_file_counts_first_one(registry: DataFrame, per_host: DataFrame) -> DataFrame:
+    """Apply the counts of files one after another in file_name order, where a host's first
+    file counts 1 if the host is new.  ``per_host`` comes from :func:`first_files`.
 
     Equivalent closed form: a registry host gains the sum of n; a new host enters
     with 1 for its first file plus the full n of every later file.
     """
-    per_host = (file_counts.groupBy("host")
-                .agg(F.sum("n").alias("total"),
-                     F.min_by("n", "file_name").alias("first_n")))
     known_side = registry.select(*REGISTRY_COLUMNS).withColumn("_known", F.lit(True))
     joined = known_side.join(per_host, "host", "full")
     known = F.col("_known").isNotNull()

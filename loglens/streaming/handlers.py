@@ -81,7 +81,7 @@ def with_line_host(batch: DataFrame) -> DataFrame:
 
 
 class LineBatchHandler:
-    """Processing of batches of stored lines (a file always arrives in one batch).
+    """Processing of batches of stored lines.
     ``prepare`` derives the step input from the batch (by default, adds the host)."""
 
     def __init__(self, store: SnapshotStore, steps: list[Step],
@@ -125,12 +125,16 @@ def registry_step(store: SnapshotStore, initial: DataFrame, first_count: str = "
 
 
 def file_registry_one_step(store: SnapshotStore, initial: DataFrame) -> Step:
-    """Registry update where a new host's first file counts 1 (files in name order)."""
+    """Registry update where a new host's first file counts 1 (files in name order).  The
+    first file of every host is kept between batches and the registry derived from it, so
+    files may arrive in any order and over several batches."""
     def step(lines: DataFrame, batch_id: int, prev):
-        current = store.read("registry", prev) if prev is not None else initial
         per_file = lines.groupBy("file_name", "host").agg(F.count(F.lit(1)).alias("n"))
-        store.write("registry", batch_id, reg.merge_file_counts_first_one(current, per_file))
-        return ["registry"]
+        before = store.read("first_files", prev) if prev is not None else None
+        store.write("first_files", batch_id, reg.first_files(per_file, before))
+        store.write("registry", batch_id,
+                    reg.merge_file_counts_first_one(initial, store.read("first_files", batch_id)))
+        return ["registry", "first_files"]
     return step
 
 

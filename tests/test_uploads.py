@@ -9,7 +9,7 @@ import pytest
 from loglens.operators.lookalikes import lookalikes
 from loglens.session import session_conf
 from loglens.sources.files import read_rotated_files, read_uploads, write_uploads
-from loglens.sources.tables import LOG_FILES_SCHEMA
+from loglens.sources.tables import LOG_FILES_SCHEMA, LOG_LINES_SCHEMA
 from loglens.streaming import intake, jobs
 from loglens.streaming.sources import parquet_stream
 
@@ -74,3 +74,16 @@ def test_lookalikes_match_a_comparison_of_all_names(spark):
     got = [tuple(row) for row in lookalikes(counts, registry).collect()]
     assert set(got) == want and len(got) == len(want)
     assert lookalikes(counts, registry.where("status = '0'")).count() == 0
+
+
+def test_first_files_do_not_depend_on_batches(spark, scratch):
+    registry = spark.createDataFrame([("known", 5, "1")], "host string, hit_count bigint, status string")
+    batches = [[("f2", 1, "new||"), ("f2", 2, "known||")], [("f1", 1, "new||")], [("f1", 2, "new||"), ("f3", 1, "new||")]]
+    for rows in batches:        # file f1 comes late and in two parts
+        (spark.createDataFrame(rows, LOG_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in"))
+        stream = parquet_stream(spark, f"{scratch}/in", LOG_LINES_SCHEMA)
+        jobs.run(jobs.registry_first_one(spark, stream, registry, f"{scratch}/job"))
+    store = jobs.state(spark, f"{scratch}/job")
+    assert store.committed_ids() == [0, 1, 2]
+    got = sorted(tuple(row) for row in store.read("registry", 2).collect())
+    assert got == [("known", 6, "1"), ("new", 3, "0")]      # 1 for both lines of f1, then f2 and f3
