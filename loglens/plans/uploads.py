@@ -70,7 +70,8 @@ def registry_snapshot_history(spark: SparkSession, data_dir: str, root: str | No
     jobs.run(intake.count_per_day(spark, uploads_stream(spark, data_dir), f"{root}/days"))
     intake.record_days(spark, read_batches(spark, f"{root}/days", "counts"),
                        tables.host_registry(spark, data_dir), root)
-    return read_batches(spark, root, "history").select("batch_id", "hosts", "total_hits", "hosts_added")
+    return read_batches(spark, root, "history").select(F.col("batch_id").cast("bigint").alias("batch_id"), "hosts",
+                                                       "total_hits", "hosts_added")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from loglens.operators.lookalikes import lookalikes
+from loglens.plans.uploads import registry_snapshot_history
 from loglens.session import session_conf
 from loglens.sources.files import read_rotated_files, read_uploads, write_uploads
 from loglens.sources.tables import LOG_FILES_SCHEMA, LOG_LINES_SCHEMA
@@ -87,3 +88,11 @@ def test_first_files_do_not_depend_on_batches(spark, scratch):
     assert store.committed_ids() == [0, 1, 2]
     got = sorted(tuple(row) for row in store.read("registry", 2).collect())
     assert got == [("known", 6, "1"), ("new", 3, "0")]      # 1 for both lines of f1, then f2 and f3
+
+
+def test_history_has_one_row_per_day(spark, sf001):
+    history = registry_snapshot_history(spark, sf001)
+    assert history.dtypes == [(name, "bigint") for name in ("batch_id", "hosts", "total_hits", "hosts_added")]
+    rows = history.orderBy("batch_id").collect()
+    assert [row.batch_id for row in rows] == list(range(len(rows)))
+    assert all(b.hosts - a.hosts == b.hosts_added for a, b in zip(rows, rows[1:]))
