@@ -1,14 +1,15 @@
 """Main text of web pages by site style trees.
 
-The pages of one host share a layout.  Merging their element trees by tag path gives the
-host's style tree, whose nodes tell how much their content varies from page to page: the
-entropy of a block over the pages is high for menus, notices and footers, which return
-everywhere, and low for what belongs to one page.  Branches of low importance are removed
-from every page.
-
-Presentation counts as well as content, as a host may have a single page.  Branches whose
-tag, role, class or id names a function (navigation, forms, adverts, comments ...) have no
-importance, and a page that marks its article as such consists of that article.
+The pages of one host share a layout.  Merging their element trees gives the host's style
+tree, whose nodes are told apart by tag, class and id.  The entropy of a block in its node is
+high for menus, notices and sign-up lines, which return on most pages, and low for what
+belongs to one page.  Blocks of low importance are removed, also from within articles.
+
+Presentation counts as well as content, as a host may have a single page.  Navigation,
+footers and the like have no importance, and text that is marked as an article has more than
+other text.  Class, id and role are evidence only: a branch that they call a sidebar or an
+advert is kept if it holds the article, and what they call a header inside an article is part
+of it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -39,42 +41,91 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # Elements that frame the page rather than carry its text.
-FRAME = {"nav", "footer", "aside", "form", "button", "select", "head", "menu", "dialog"}
-# Words in class, id or role that name such a function.
-FRAME_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-               "consent", "cookie", "cookies", "footer", "header", "menu", "modal", "nav", "navbar", "navigation",
-               "newsletter", "notice", "popup", "promo", "related", "share", "sharing", "sidebar", "social",
-               "sponsored", "subscribe", "toolbar", "widget"}
+FRAME = {"nav", "footer", "aside", "button", "select", "head", "menu", "dialog"}
+# Words in class, id or role for text that is not the author's, wherever it stands.
+FOREIGN = {"ad", "ads", "advert", "advertisement", "comment", "comments", "consent", "cookie", "cookies", "newsletter",
+           "popup", "promo", "sponsored", "subscribe"}
+# Words for a place on the page, which may also be a place in the article.
+PLACES = {"banner", "breadcrumb", "breadcrumbs", "footer", "header", "menu", "modal", "nav", "navbar", "navigation",
+          "notice", "related", "share", "sharing", "sidebar", "social", "toolbar", "widget"}
+# Words that make a name tell a state ("has-sidebar", "comments-open") instead of a function.
+STATES = {"has", "no", "with", "without", "is", "open", "closed", "enabled", "disabled", "free"}
 ARTICLE = {"article", "main"}
 
-BLOCKS = "array<struct<path:string,text:string,framed:boolean,article:boolean>>"
+BLOCKS = "array<struct<path:string,text:string,article:boolean>>"
 
 
-def _frames(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in FRAME or (tag == "header" and not in_article):
-        return True
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
-    return bool(names) and not FRAME_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+class Branch(NamedTuple):
+    """An open element with what it inherits from those above it."""
+
+    tag: str = ""
+    path: str = ""
+    framed: bool = False
+    article: bool = False
+    doubts: tuple[int, ...] = ()      # numbers of the doubtful branches around it
+
+
+class Doubt(NamedTuple):
+    """Why a branch may not be part of the main text."""
+
+    foreign: bool
+    place: bool
+    in_article: bool
+
+
+def _named(attributes: str) -> tuple[str, set[str]]:
+    """Class, id and role without numbers, and the functions they name."""
+    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower().split()
+    parts = [set(re.split(r"[^a-z]+", name)) for name in names]
+    return (".".join(re.sub(r"\d+", "", name) for name in names),
+            set().union(*(p for p in parts if STATES.isdisjoint(p))) & (FOREIGN | PLACES))
+
+
+def _dropped(doubts: list[Doubt], blocks: list[tuple[Branch, str, int]], articles: list[Branch],
+             titles: list[Branch]) -> set[int]:
+    """Numbers of the doubtful branches that are not main text.
+
+    A branch with the page's article, or with its title, stays.  So does
+    one with most of the text around it, unless it is foreign.  Places in an article belong
+    to it unless they are mostly links.
+    """
+    held = set()
+    for marks in (articles or titles, [b for b in titles if b.article]):
+        held.update(min(marks, key=lambda b: len(b.doubts), default=Branch()).doubts)
+    sizes, linked = [0] * len(doubts), [0] * len(doubts)
+    around = {False: 0, True: 0}
+    for branch, text, links in blocks:
+        around[False] += len(text)
+        around[True] += len(text) * branch.article
+        for i in branch.doubts:
+            sizes[i] += len(text)
+            linked[i] += links
+    return {i for i, doubt in enumerate(doubts) if i not in held and (
+        doubt.foreign or (2 * linked[i] > sizes[i] if doubt.place and doubt.in_article
+                          else 2 * sizes[i] <= around[doubt.in_article]))}
 
 
 def blocks_of(page: str | None) -> list[dict]:
-    """Blocks of text in page order, each with its tag path, whether a branch above it
-    frames the page, and whether it lies in an article.
+    """Blocks of text in page order that may be main text, each with its place in the style
+    tree and whether it lies in an article.
 
     White space inside a block is one space.  A tag closes what it ends and everything left
     open inside; end tags without a start are ignored, and a paragraph ends the one before.
+    Where articles hold most of the text, the page consists of them.
     """
     page = page or ""
-    open_: list[tuple[str, bool, bool]] = []      # tag, framed, article
-    blocks, texts, at = [], [], 0
+    open_ = [Branch()]
+    doubts: list[Doubt] = []
+    articles, titles = [], []
+    blocks, texts, links, at = [], [], 0, 0
 
     def end_block() -> None:
+        nonlocal links
         text = " ".join(html.unescape("".join(texts)).split())
+        if text and not open_[-1].framed:
+            blocks.append((open_[-1], text, min(links, len(text))))
         texts.clear()
-        if text:
-            framed, article = open_[-1][1:] if open_ else (False, False)
-            path = "/".join(tag for tag, *_ in open_ if tag not in INLINE)
-            blocks.append({"path": path, "text": text, "framed": framed, "article": article})
+        links = 0
 
     while at < len(page):
         found = TOKEN.match(page, at)
@@ -82,6 +133,8 @@ def blocks_of(page: str | None) -> list[dict]:
         closing, tag, attributes, text = found.groups()
         if text:
             texts.append(text)
+            if any(b.tag == "a" for b in open_[-3:]):
+                links += len(text)
         if not tag:
             continue
         tag = tag.lower()
@@ -90,23 +143,44 @@ def blocks_of(page: str | None) -> list[dict]:
         elif tag not in INLINE:
             end_block()
         if closing:
-            depth = next((i for i in reversed(range(len(open_))) if open_[i][0] == tag), None)
-            if depth is not None and (tag not in INLINE or all(t in INLINE for t, *_ in open_[depth:])):
+            depth = next((i for i in reversed(range(len(open_))) if open_[i].tag == tag), None)
+            if depth is not None and (tag not in INLINE or all(b.tag in INLINE for b in open_[depth:])):
                 del open_[depth:]
         elif tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
+            above = open_[-1]
+            if tag in INLINE and not attributes:
+                open_.append(above._replace(tag=tag))
+                continue
             if tag not in INLINE:
-                while open_ and open_[-1][0] in INLINE:
+                while open_[-1].tag in INLINE:
                     open_.pop()
-                if open_ and open_[-1][0] == tag in ("p", "li", "option", "dt", "dd", "tr", "td"):
+                if open_[-1].tag == tag in ("p", "li", "option", "dt", "dd", "tr", "td"):
                     open_.pop()
-            framed, article = open_[-1][1:] if open_ else (False, False)
-            article = article or tag in ARTICLE
-            open_.append((tag, framed or _frames(tag, attributes, article), article))
+                above = open_[-1]
+            label, named = _named(attributes) if attributes else ("", set())
+            around = above.doubts
+            if (named or tag == "form") and tag not in ("html", "body", "main") and tag not in INLINE:
+                foreign = not FOREIGN.isdisjoint(named)
+                doubts.append(Doubt(foreign, tag != "form" and not foreign, above.article))
+                around += (len(doubts) - 1,)
+            article = above.article or tag in ARTICLE
+            path = above.path if tag in INLINE else f"{above.path}/{tag}.{label}" if label else f"{above.path}/{tag}"
+            framed = above.framed or tag in FRAME or (tag == "header" and not article)
+            open_.append(Branch(tag, path, framed, article, around))
+            if not framed and FOREIGN.isdisjoint(named):
+                if tag in ARTICLE and not above.article:
+                    articles.append(open_[-1])
+                elif tag == "h1":
+                    titles.append(open_[-1])
     end_block()
-    return blocks
+    dropped = _dropped(doubts, blocks, articles, titles) if doubts else set()
+    kept = [(b, text) for b, text, _ in blocks if dropped.isdisjoint(b.doubts)]
+    if 2 * sum(len(text) for b, text in kept if b.article) > sum(len(text) for _, text in kept):
+        kept = [(b, text) for b, text in kept if b.article]
+    return [{"path": b.path, "text": text, "article": b.article} for b, text in kept]
 
 
 def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
@@ -126,7 +200,6 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
 
     blocks = stored(pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
                                  host_of(F.col(url_column)).alias("host"), parsed(F.col(html_column)).alias("blocks"))
-                    .withColumn("blocks", F.filter("blocks", lambda b: ~b["framed"]))
                     .withColumn("marked", F.exists("blocks", lambda b: b["article"]))
                     .withColumn("blocks", F.when(F.col("marked"), F.filter("blocks", lambda b: b["article"]))
                                 .otherwise(F.col("blocks"))), "page-blocks")

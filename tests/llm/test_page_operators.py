@@ -43,3 +43,21 @@ def test_article_without_its_frame(spark):
     assert [got[i].text for i in range(1, 6)] == ["", "", "just text", "cut &am", ""]
     assert [got[i + 6].text for i in range(6)] == [f"Story {i} about {i * 7}" for i in range(6)]
     assert all(r.n_chars == len(r.text) for r in got.values())
+
+
+def texts_of(spark, pages, host=None):
+    rows = [(i, f"http://{host or f'h{i}'}.net/{i}", p) for i, p in enumerate(pages)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in main_text.extract(frame).orderBy("page_id").collect()]
+
+
+def test_names_and_forms_do_not_drop_the_article(spark):
+    story = "<h1>Title</h1><p>A story of some length</p>"
+    pages = [f'<body class="has-sidebar">{story}<div class="sidebar">Links</div></body>',
+             f'<body class="sidebar"><div class="header"><article>{story}</article></div></body>',
+             '<article><div class="article-header"><h1><a href="/">Title</a></h1></div><p>A story of some length</p></article>',
+             '<div class="article-header"><h1>Title</h1></div><p>A story of some length</p>',
+             f'<body><form id="page">{story}<div class="ad">Buy</div></form></body>',
+             f'<article>{story}<div class="related"><a href="/1">Another story</a></div></article>',
+             f'<article>{story}</article><div id="comments"><article class="comment-body">First!</article></div>']
+    assert texts_of(spark, pages) == ["Title\nA story of some length"] * len(pages)
