@@ -188,9 +188,10 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
     """Main text of every page: ``page_id``, ``url``, ``text`` (blocks joined by a line
     break, empty if there are none) and ``n_chars``.
 
-    The importance of a node of a host's style tree is one minus the mean entropy of its
-    blocks over the host's pages, ``log(pages with the block) / log(pages)``.  Pages with
-    the same blocks count once, so copies of an article do not make it look like a menu.
+    The importance of a block is one minus its entropy over the host's pages,
+    ``log(pages with the block) / log(pages)``; marked articles are taken as they are.
+    Pages with the same blocks count once, so copies of an article do not make it look like a
+    menu.
     A null page is empty; pages without a URL form a host of their own.
     """
     @F.pandas_udf(BLOCKS)
@@ -198,25 +199,23 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
         for batch in batches:
             yield pd.Series([blocks_of(page) for page in batch])
 
-    blocks = stored(pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"),
-                                 host_of(F.col(url_column)).alias("host"), parsed(F.col(html_column)).alias("blocks"))
-                    .withColumn("marked", F.exists("blocks", lambda b: b["article"]))
-                    .withColumn("blocks", F.when(F.col("marked"), F.filter("blocks", lambda b: b["article"]))
-                                .otherwise(F.col("blocks"))), "page-blocks")
-    # Articles that are marked need no statistics; the style tree judges all other pages.
-    nodes = blocks.where(~F.col("marked")).select("host", F.xxhash64("blocks").alias("page"), "blocks").distinct()
-    sizes = nodes.groupBy("host").agg(F.count("*").alias("pages"))
-    seen = (nodes.select("host", "page", F.explode("blocks").alias("block"))
-            .select("host", "page", "block.path", F.xxhash64("block.text").alias("text")).distinct()
-            .groupBy("host", "path", "text").agg(F.count("*").alias("shown")))
-    entropy = F.when(F.col("pages") > 1, F.log("shown") / F.log("pages")).otherwise(0.0)
-    removed = (seen.join(sizes, "host").groupBy("host", "path")
-               .agg((1 - F.sum(entropy * F.col("shown")) / F.sum("shown")).alias("importance"))
-               .where(F.col("importance") < least_importance)
-               .groupBy("host").agg(F.collect_set("path").alias("removed")))
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["path"]), F.lit(False)))
-    judged = blocks.where(~F.col("marked")).join(removed, "host", "left").withColumn("blocks", kept)
-    columns = ["page_id", "url", "blocks"]
-    return (blocks.where("marked").select(*columns).union(judged.select(*columns))
-            .select("page_id", "url", F.array_join(F.transform("blocks", lambda b: b["text"]), "\n").alias("text"))
+    host = F.coalesce(host_of(F.col(url_column)), F.lit(""))
+    blocks = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), host.alias("host"),
+                          parsed(F.col(html_column)).alias("blocks")).select(
+        "page_id", "url", "host", F.transform("blocks", lambda b: F.struct(
+            F.xxhash64(b["path"], b["text"]).alias("node"), b["article"].alias("article"),
+            b["text"].alias("text"))).alias("blocks"))
+    # Only hashes are stored and dealt out by host here; pages are parsed again for their text.
+    nodes = stored(blocks.select("host", F.array_distinct(F.transform("blocks", lambda b: F.struct(
+        b["node"].alias("node"), b["article"].alias("article")))).alias("nodes"))
+        .withColumn("page", F.xxhash64("nodes")).dropDuplicates(["host", "page"]), "page-nodes")
+    sizes = nodes.groupBy("host").agg(F.count("*").alias("pages")).where("pages > 1")
+    shown = (nodes.select("host", F.explode("nodes").alias("at")).groupBy("host", "at.node", "at.article")
+             .agg(F.count("*").alias("shown")).where(~F.col("article") & (F.col("shown") > 1)))
+    importance = 1 - F.log("shown") / F.log("pages")
+    removed = (shown.join(sizes, "host").where(importance < least_importance)
+               .groupBy("host").agg(F.collect_set("node").alias("removed")))
+    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["node"]), F.lit(False)))
+    return (blocks.join(removed, "host", "left")
+            .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -51,6 +51,14 @@ def texts_of(spark, pages, host=None):
     return [r.text for r in main_text.extract(frame).orderBy("page_id").collect()]
 
 
+def test_repeated_lines_go_and_unique_ones_stay_in_one_node(spark):
+    for size in (2, 20):
+        own = [[f"Part {k} of story {i}" for k in range(size)] for i in range(5)]
+        pages = ["<html><body><div>" + "".join(f"<p>{t}</p>" for t in ["Hello, reader", "Find us in town", *parts,
+                 "All rights reserved", "Come back soon"]) + "</div></body></html>" for parts in own]
+        assert texts_of(spark, pages, "one") == ["\n".join(parts) for parts in own]
+
+
 def test_names_and_forms_do_not_drop_the_article(spark):
     story = "<h1>Title</h1><p>A story of some length</p>"
     pages = [f'<body class="has-sidebar">{story}<div class="sidebar">Links</div></body>',
