@@ -184,14 +184,14 @@ def blocks_of(page: str | None) -> list[dict]:
 
 
 def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
-            least_importance: float = 0.4) -> DataFrame:
+            least_importance: float = 0.4, article_bonus: float = 0.3) -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` (blocks joined by a line
     break, empty if there are none) and ``n_chars``.
 
     The importance of a block is one minus its entropy over the host's pages,
-    ``log(pages with the block) / log(pages)``; marked articles are taken as they are.
+    ``log(pages with the block) / log(pages)``, and ``article_bonus`` more in an article.
     Pages with the same blocks count once, so copies of an article do not make it look like a
-    menu.
+    menu; two pages are too few to tell an edited copy of a marked article from its layout.
     A null page is empty; pages without a URL form a host of their own.
     """
     @F.pandas_udf(BLOCKS)
@@ -211,8 +211,8 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
         .withColumn("page", F.xxhash64("nodes")).dropDuplicates(["host", "page"]), "page-nodes")
     sizes = nodes.groupBy("host").agg(F.count("*").alias("pages")).where("pages > 1")
     shown = (nodes.select("host", F.explode("nodes").alias("at")).groupBy("host", "at.node", "at.article")
-             .agg(F.count("*").alias("shown")).where(~F.col("article") & (F.col("shown") > 1)))
-    importance = 1 - F.log("shown") / F.log("pages")
+             .agg(F.count("*").alias("shown")).where(F.col("shown") > F.when(F.col("article"), 2).otherwise(1)))
+    importance = 1 - F.log("shown") / F.log("pages") + F.when(F.col("article"), article_bonus).otherwise(0.0)
     removed = (shown.join(sizes, "host").where(importance < least_importance)
                .groupBy("host").agg(F.collect_set("node").alias("removed")))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["node"]), F.lit(False)))

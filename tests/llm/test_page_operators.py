@@ -51,6 +51,12 @@ def texts_of(spark, pages, host=None):
     return [r.text for r in main_text.extract(frame).orderBy("page_id").collect()]
 
 
+def test_repeated_lines_leave_marked_articles(spark):
+    pages = [f"<article><h1>Title {i}</h1><p>Story {i} of its own</p><div><p>Sign up for our letters</p></div></article>"
+             for i in range(6)]
+    assert texts_of(spark, pages, "one") == [f"Title {i}\nStory {i} of its own" for i in range(6)]
+
+
 def test_repeated_lines_go_and_unique_ones_stay_in_one_node(spark):
     for size in (2, 20):
         own = [[f"Part {k} of story {i}" for k in range(size)] for i in range(5)]
