@@ -36,3 +36,21 @@ def bloom_size_for(expected_keys: int, fpp: float) -> tuple[int, int]:
     m = max(64, int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))))
     k = max(1, int(round(m / n * math.log(2))))
     return m, k
+
+
+# A filter in blocks: bits of one block (8 KB), and room for blocks that get more keys than most.
+BLOCK_BITS = 1 << 16
+SPARE = 1.1
+
+
+def blocks_for(expected_keys: int, fpp: float) -> tuple[int, int]:
+    """Number of blocks and of hashes for a filter split into blocks."""
+    bits, hashes = bloom_size_for(expected_keys, fpp)
+    return max(1, math.ceil(bits * SPARE / BLOCK_BITS)), hashes
+
+
+def block_positions(key: Column | str, num_hashes: int) -> list[Column]:
+    """Positions of ``key`` inside its block, steps of one hash from the place of another."""
+    start = F.pmod(F.xxhash64(key, F.lit("start")), F.lit(BLOCK_BITS))
+    step = F.pmod(F.xxhash64(key, F.lit("step")), F.lit(BLOCK_BITS)).bitwiseOR(F.lit(1))
+    return [F.pmod(start + step * i, F.lit(BLOCK_BITS)) for i in range(num_hashes)]

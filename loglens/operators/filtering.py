@@ -12,11 +12,15 @@ the lines of the hosts it reports present.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.bits import bit_is_set, packed_words, words_literal
-from loglens.functions.bloom import FIXED_NUM_BITS, FIXED_NUM_HASHES, bloom_positions, bloom_size_for
+from loglens.functions.bloom import (BLOCK_BITS, FIXED_NUM_BITS, FIXED_NUM_HASHES, block_positions, blocks_for,
+                                     bloom_position, bloom_positions)
 from loglens.functions.hosts import host_of
 from loglens.operators.registry import WHITELISTED
 
@@ -60,8 +64,8 @@ def bloom_reported_hosts(hosts: DataFrame, bits: DataFrame, num_bits: int,
     """
     if num_bits <= LARGEST_CONSTANT:
         words = words_literal(packed_words(bits), num_bits)
-        return hosts.select("host").where(
-            F.forall(bloom_positions("host", num_bits, num_hashes), lambda p: bit_is_set(words, p)))
+        return hosts.select("host").where(reduce(and_, (
+            bit_is_set(words, bloom_position(F.col("host"), i, num_bits)) for i in range(num_hashes))))
     exploded = hosts.select("host", F.explode(F.array_distinct(
         bloom_positions("host", num_bits, num_hashes))).alias("bit"))
     marked = exploded.join(bits.withColumn("_set", F.lit(1)), "bit", "left")
@@ -84,9 +88,30 @@ def bloom_filter(lines: DataFrame, registry: DataFrame, num_bits: int = FIXED_NU
 
 def sized_bloom_filter(lines: DataFrame, registry: DataFrame, fpp: float = 0.0001,
                        line_col: str = "line") -> DataFrame:
-    """Bloom second filter sized for the registry's actual host count."""
-    m, k = bloom_size_for(registry.count(), fpp)
-    return bloom_filter(lines, registry, m, k, line_col)
+    """Bloom second filter sized for the registry's actual host count.
+
+    The filter is split into blocks by hash of the host.  A host is tested in its own block
+    only, so the filter is a table that may grow with the registry without limit.
+    """
+    blocks, hashes = blocks_for(registry.count(), fpp)
+    keyed = lines.withColumn("_host", host_of(line_col))
+    hosts = keyed.select(F.col("_host").alias("host")).distinct()
+    tests = [bit_is_set(F.col("words"), p) for p in block_positions("host", hashes)]
+    reported = (hosts.withColumn("block", F.pmod(F.xxhash64("host"), F.lit(blocks)))
+                .join(bloom_blocks(registry, blocks, hashes), "block").where(reduce(and_, tests)).select("host"))
+    return (keyed.join(reported.withColumnRenamed("host", "_host"), "_host", "left_anti").drop("_host"))
+
+
+def bloom_blocks(registry: DataFrame, blocks: int, hashes: int) -> DataFrame:
+    """The filter of registry hosts in blocks: ``block`` and its bits as array<long> ``words``."""
+    bit = F.expr("shiftleft(1L, cast(pos % 64 as int))")
+    packed = (registry.select(F.pmod(F.xxhash64("host"), F.lit(blocks)).alias("block"),
+                              F.explode(F.array(*block_positions("host", hashes))).alias("pos"))
+              .groupBy("block", F.floor(F.col("pos") / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits"))
+              .groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("set")))
+    words = F.transform(F.sequence(F.lit(0), F.lit(BLOCK_BITS // 64 - 1)),
+                        lambda i: F.coalesce(F.try_element_at("set", i), F.lit(0).cast("bigint")))
+    return packed.select("block", words.alias("words"))
 
 
 def bloom_loss(lines: DataFrame, registry: DataFrame, num_bits: int = FIXED_NUM_BITS,

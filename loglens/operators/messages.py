@@ -132,27 +132,41 @@ def offset_gaps(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
             .withColumn("missing", F.col("gap_end") - F.col("gap_start")))
 
 
-def late_messages(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
-    """Messages whose timestamp is before the latest timestamp of an earlier offset
-    in the same partition, with that prior maximum and the lateness in seconds."""
-    ids = (messages.select(*MESSAGE_ID, "timestamp").distinct()
-           .withColumn("_b", F.floor(F.col("offset") / bucket).cast("bigint")))
+def with_prior_time(messages: DataFrame, reached: DataFrame | None = None,
+                    bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Add ``prior_max``, the latest timestamp of an earlier offset in the same partition (null
+    for its first message).  ``messages`` has one row per id; ``reached`` gives the latest
+    ``timestamp`` per topic and partition before them."""
+    ids = messages.withColumn("_b", F.floor(F.col("offset") / bucket).cast("bigint"))
     earlier_in_bucket = (Window.partitionBy(*TP, "_b").orderBy("offset")
                          .rowsBetween(Window.unboundedPreceding, -1))
     earlier_buckets = (Window.partitionBy(*TP).orderBy("_b")
                        .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (ids.groupBy(*TP, "_b").agg(F.max("timestamp").alias("_bmax"))
-             .withColumn("_carry", F.max("_bmax").over(earlier_buckets))
-             .select(*TP, "_b", "_carry"))
-    prior = (ids.withColumn("_local", F.max("timestamp").over(earlier_in_bucket))
-             .join(carry, [*TP, "_b"], "left")
-             .withColumn("prior_max", F.greatest("_local", "_carry")))
+    tops = ids.groupBy(*TP, "_b").agg(F.max("timestamp").alias("_bmax"))
+    if reached is not None:
+        tops = tops.unionByName(reached.select(*TP, F.lit(-1).cast("bigint").alias("_b"), F.col("timestamp").alias("_bmax")))
+    carry = tops.withColumn("_carry", F.max("_bmax").over(earlier_buckets)).select(*TP, "_b", "_carry")
+    return (ids.withColumn("_local", F.max("timestamp").over(earlier_in_bucket))
+            .join(carry, [*TP, "_b"], "left")
+            .withColumn("prior_max", F.greatest("_local", "_carry")).drop("_b", "_local", "_carry"))
+
+
+def late_messages(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Messages whose timestamp is before the latest timestamp of an earlier offset
+    in the same partition, with that prior maximum and the lateness in seconds."""
+    prior = with_prior_time(messages.select(*MESSAGE_ID, "timestamp").distinct(), bucket=bucket)
     micros = F.unix_micros("prior_max") - F.unix_micros("timestamp")
     return (prior.where(F.col("timestamp") < F.col("prior_max"))
             .select(*TP, "offset", "timestamp", "prior_max",
                     (micros / F.lit(1_000_000.0)).alias("lateness_seconds")))
 
 
+def daily_host_counts(messages: DataFrame) -> DataFrame:
+    """Distinct messages per UTC day and host."""
+    return (distinct_messages(messages, "timestamp", "host")
+            .groupBy(utc_day(F.col("timestamp")).alias("day"), "host").agg(F.count(F.lit(1)).alias("n")))
+
+
 def daily_rank_movement(messages: DataFrame) -> DataFrame:
     """Rank of every host by its distinct messages of a UTC day, ties by host, with the
     host's count and rank of the calendar day before (null without messages then).
@@ -160,9 +174,7 @@ def daily_rank_movement(messages: DataFrame) -> DataFrame:
     All days are ranked in one range-partitioned sort, and a day's ranks start after the
     last row of the day before, so no day has to fit one task.
     """
-    counts = (distinct_messages(messages, "timestamp", "host")
-              .groupBy(utc_day(F.col("timestamp")).alias("day"), "host").agg(F.count(F.lit(1)).alias("n")))
-    placed = add_rank(counts, [F.col("day"), *by_count_then_host("n")], "place")
+    placed = add_rank(daily_host_counts(messages), [F.col("day"), *by_count_then_host("n")], "place")
     first = placed.groupBy("day").agg(F.min("place").alias("first"))
     ranked = placed.join(first, "day").select("day", "host", "n", (F.col("place") - F.col("first") + 1).alias("rank"))
     before = ranked.select(F.date_add("day", 1).alias("day"), "host", F.col("n").alias("previous_n"),

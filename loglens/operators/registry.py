@@ -159,6 +159,22 @@ def import_dump(dump: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
+def merge_copies(typed: DataFrame) -> DataFrame:
+    """One row per host from the copies (host, hit_count, status) that store nodes hold.
+
+    Counts only grow and a whitelisted host stays one, so the largest count and the largest
+    status are the latest.  ``conflict`` tells that copies differ; the order of nodes, or merging
+    some of them first, changes neither value.
+    """
+    def differ(c: str) -> F.Column:
+        some = F.count(c)
+        return ((some > 0) & (some < F.count(F.lit(1)))) | F.coalesce(F.min(c) != F.max(c), F.lit(False))
+
+    return typed.groupBy("host").agg(F.max("hit_count").alias("hit_count"), F.max("status").alias("status"),
+                                     F.count(F.lit(1)).alias("copies"),
+                                     (differ("hit_count") | differ("status")).alias("conflict"))
+
+
 def registry_total(registry: DataFrame) -> DataFrame:
     """One row: the 64-bit sum of hit counts, 0 for an empty registry."""
     return registry.agg(F.coalesce(F.sum("hit_count"), F.lit(0)).cast("bigint").alias("total"))

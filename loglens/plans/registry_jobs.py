@@ -6,15 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.hosts import host_of
 from loglens.operators import records
 from loglens.operators import registry as reg
+from loglens.operators.as_of import registry_as_of
 from loglens.operators.filtering import second_filter
+from loglens.operators.patterns import match_patterns
 from loglens.operators.ranking import add_rank, by_count_then_host, top_k
 from loglens.plans.common import current_registry, save_registry
 from loglens.plans.streams import count_messages
 from loglens.session import new_run_dir
 from loglens.sources import tables
 from loglens.sources.files import read_rotated_files, write_text
+from loglens.sources.messages import MESSAGE_ID, decoded
 
 # The whitelist file reloaded by default.
 DEFAULT_WHITELIST_FILE = "whitelist-2024-03-12.txt"
@@ -117,6 +121,46 @@ def registry_import(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return accepted.unionByName(spark.read.parquet(f"{out}/rejects"))
 
 
+def registry_node_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One registry from the copies of all store nodes, written under ``merged``; every copy of
+    a host whose copies differ goes to ``conflicts`` with its node."""
+    out = out_dir or new_run_dir(spark, "registry_merge")
+    typed = reg.import_dump(tables.registry_dump(spark, data_dir)).select("host", "node", "hit_count", "status")
+    reg.merge_copies(typed).write.mode("errorifexists").parquet(f"{out}/merged")
+    merged = spark.read.parquet(f"{out}/merged")
+    (typed.join(merged.where("conflict").select("host"), "host", "left_semi")
+     .write.mode("errorifexists").parquet(f"{out}/conflicts"))
+    return merged
+
+
+def whitelist_patterns(entries: DataFrame) -> DataFrame:
+    """What each whitelist entry (host) may be meant to cover: itself, its siblings below the
+    same domain, and the same name under other endings."""
+    entry, dotted = F.col("host"), F.col("host").contains(".")
+    siblings = F.when(dotted, F.regexp_replace(entry, r"\A[^.]*", "*"))
+    endings = F.when(dotted, F.regexp_replace(entry, r"(?<=\.)[^.]*\z", "*"))
+    return entries.select(F.explode(F.array_compact(F.array(entry, siblings, endings))).alias("pattern")).distinct()
+
+
+def pattern_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts and stored lines that each pattern derived from the whitelist would cover."""
+    patterns = whitelist_patterns(reg.whitelist_hosts(tables.whitelist_lines(spark, data_dir)))
+    return match_patterns(records.host_counts(tables.log_lines(spark, data_dir)), patterns)
+
+
+def message_registry_as_of(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge every message by the registry at its time; the lines of messages whose host was
+    not registered then are written as text under ``kept``."""
+    out = out_dir or new_run_dir(spark, "registry_as_of")
+    lines = decoded(tables.log_messages(spark, data_dir)).select(*MESSAGE_ID, "timestamp", host_of("line").alias("host"), "line")
+    judged = registry_as_of(lines, tables.host_registry(spark, data_dir), tables.registry_puts(spark, data_dir))
+    judged = judged.withColumn("line", F.when(~F.col("registered"), F.col("line")))
+    judged.write.mode("errorifexists").parquet(f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    write_text(judged.where("not registered"), f"{out}/kept")
+    return judged.select(*MESSAGE_ID, "host", "registered", "hit_count", "status")
+
+
 def registry_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.registry_total(tables.host_registry(spark, data_dir))
 
@@ -335,3 +379,31 @@ k AS (SELECT coalesce(s.host, c.host) AS host, coalesce(s.hit_count, 0) + coales
              coalesce(s.status, '0') AS status FROM s FULL JOIN c ON s.host = c.host),
 f AS ({REGISTRY_PUT_SQL.replace('host_registry', 'k')})
 SELECT row_number() OVER (ORDER BY hit_count DESC NULLS LAST, host) AS rank, host, hit_count, status FROM f"""
+
+REGISTRY_NODE_MERGE_SQL = r"""
+WITH t AS (SELECT host, CASE WHEN regexp_full_match(attrs['COUNT'], '[+-]?[0-9]+') THEN try_cast(attrs['COUNT'] AS BIGINT) END AS n,
+                  attrs['STATUS'] AS s FROM registry_dump)
+SELECT host, max(n) AS hit_count, max(s) AS status, count(*) AS copies,
+       count(DISTINCT coalesce(n::VARCHAR, 'none') || '/' || coalesce('=' || s, '')) > 1 AS conflict
+FROM t GROUP BY host"""
+
+MESSAGE_REGISTRY_AS_OF_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts, split_part(decode(value), '||', 1) AS host
+           FROM log_messages WHERE value IS NOT NULL),
+p AS (SELECT * FROM registry_puts WHERE hit_count IS NOT NULL OR status IS NOT NULL),
+j AS (SELECT m.topic, m."partition", m."offset", m.host, count(p.put_id) AS puts,
+             arg_max(p.hit_count, (p.put_at, p.put_id)) FILTER (p.hit_count IS NOT NULL) AS n,
+             arg_max(p.status, (p.put_at, p.put_id)) FILTER (p.status IS NOT NULL) AS s
+      FROM m LEFT JOIN p ON p.host = m.host AND p.put_at <= m.ts GROUP BY ALL)
+SELECT topic, "partition", "offset", j.host, puts > 0 OR r.host IS NOT NULL AS registered,
+       coalesce(n, r.hit_count) AS hit_count, coalesce(s, r.status) AS status
+FROM j LEFT JOIN host_registry r ON r.host = j.host"""
+
+# Globs of these patterns have one star at an end or are exact, but entries may hold wildcards.
+PATTERN_TRAFFIC_SQL = r"""
+WITH e AS (SELECT DISTINCT regexp_replace(line, '\r\z', '') AS e FROM whitelist_lines),
+p AS (SELECT e AS pattern FROM e UNION SELECT '*' || e[instr(e, '.'):] FROM e WHERE contains(e, '.')
+      UNION SELECT e[:length(e) - instr(reverse(e), '.') + 1] || '*' FROM e WHERE contains(e, '.')),
+h AS (SELECT split_part(line, '||', 1) AS host, count(*) AS n FROM log_lines GROUP BY 1)
+SELECT pattern, count(host) AS hosts, coalesce(sum(n), 0)::BIGINT AS n
+FROM p LEFT JOIN h ON host GLOB pattern GROUP BY pattern"""

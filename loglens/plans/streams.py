@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loglens.functions.hosts import host_of
 from loglens.operators.archive import read_positioned
@@ -19,6 +20,7 @@ from loglens.sources import tables
 from loglens.sources.messages import distinct_messages
 from loglens.streaming import handlers as h
 from loglens.streaming import jobs
+from loglens.streaming.backlog import backlog_stream, store_backlog
 from loglens.streaming.sources import log_file_stream, message_file_stream, socket_line_stream
 
 
@@ -132,10 +134,13 @@ def second_filter_stream(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def stream_host_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Host counts of every rotated file, each file taken as one micro-batch."""
     root = root or new_run_dir(spark, "stream_host_counts")
-    jobs.run(jobs.host_counts_per_file(spark, log_lines_stream(spark, data_dir), root))
-    return (read_batches(spark, root, "counts").groupBy("file_name", "host")
-            .agg(F.sum("n").cast("bigint").alias("n")))
+    (tables.log_lines(spark, data_dir).withColumn("file", F.md5("file_name")).repartition("file")
+     .write.mode("ignore").partitionBy("file").parquet(f"{root}/files"))
+    files = log_file_stream(spark, f"{root}/files/*", max_files_per_trigger=1)
+    jobs.run(jobs.host_counts_per_file(files, root))
+    return spark.read.schema("file_name string, host string, n bigint").parquet(f"{root}/counts")
 
 
 def stream_registry_one(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -166,6 +171,63 @@ def socket_word_count(spark: SparkSession, data_dir: str, root: str | None = Non
             .groupBy("second_start", "word").agg(F.sum("n").cast("bigint").alias("n")))
 
 
+def window_count_corrections(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Line count of every window as published at its close, with the corrections for lines
+    that arrived later; windows still open count too."""
+    root = root or new_run_dir(spark, "window_corrections")
+    jobs.run(jobs.close_windows(spark, messages_stream(spark, data_dir), root))
+    store = jobs.state(spark, root)
+    last = store.latest_before()
+    counts = read_batches(spark, root, "published").select("w", "on_time", "late")
+    if last is not None:
+        still_open = store.read("open_windows", last).select("w", "on_time", F.lit(0).cast("bigint").alias("late"))
+        counts = counts.unionByName(still_open)
+    return (counts.groupBy("w").agg(F.sum("on_time").cast("bigint").alias("on_time"), F.sum("late").cast("bigint").alias("late"))
+            .withColumn("n", F.col("on_time") + F.col("late")).where("n > 0")
+            .select(F.timestamp_seconds(F.col("w") * 30).alias("window_start"), "on_time", "late", "n"))
+
+
+def stream_rate_limit(spark: SparkSession, data_dir: str, root: str | None = None,
+                      records_per_second: float = 10, interval_seconds: float = 3) -> DataFrame:
+    """Work through the message backlog in bounded steps, without the pause that a live job
+    makes between them.  Returns what each micro-batch took of every topic partition."""
+    root = root or new_run_dir(spark, "backlog")
+    bounds = store_backlog(tables.log_messages(spark, data_dir), f"{root}/log")
+    stream = backlog_stream(spark, f"{root}/log", bounds, records_per_second, interval_seconds)
+    jobs.catch_up(jobs.take_backlog(stream, root))
+    taken = spark.read.schema(T.StructType([*tables.MESSAGES_SCHEMA, T.StructField("batch_id", T.LongType())])) \
+        .parquet(f"{root}/messages")
+    return taken.groupBy("batch_id", "topic", "partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("messages"))
+
+
+def stream_resume(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stop a message stream half-way through every topic partition and start it again; returns
+    the messages of the second run."""
+    root = root or new_run_dir(spark, "stream_resume")
+    bounds = store_backlog(tables.log_messages(spark, data_dir), f"{root}/log")
+
+    def run(bounds: dict) -> int | None:
+        stream = backlog_stream(spark, f"{root}/log", bounds, records_per_second=1 << 20, interval_seconds=1)
+        jobs.catch_up(jobs.decode_messages(spark, stream, root, trigger="0 seconds", in_order=True))
+        return jobs.state(spark, root).latest_before()
+
+    stopped = run({lane: (first, max(first, end // 2)) for lane, (first, end) in bounds.items()})
+    run(bounds)
+    lines = read_batches(spark, root, "lines").where(F.col("batch_id") > (-1 if stopped is None else stopped))
+    return lines.select("topic", "partition", "offset", "line")
+
+
+def stream_registry_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The registry after the message stream, from batches that wrote only changed entries."""
+    root = root or new_run_dir(spark, "registry_updates")
+    registry = tables.host_registry(spark, data_dir)
+    jobs.run(jobs.registry_updates(spark, messages_stream(spark, data_dir), registry, root))
+    changes = spark.read.schema(tables.REGISTRY_SCHEMA).parquet(f"{root}/changes")
+    latest = changes.groupBy("host").agg(F.max("hit_count").alias("hit_count"), F.max("status").alias("status"))
+    return registry.join(latest, "host", "left_anti").unionByName(latest)
+
+
 def stream_fan_in(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_run_dir(spark, "fan_in")
     jobs.run(jobs.fan_in(spark, messages_stream(spark, data_dir), log_lines_stream(spark, data_dir),
@@ -238,3 +300,27 @@ FROM g LEFT JOIN c USING (w)"""
 
 HOST_ARCHIVE_WINDOW_REPORT_SQL = f"""
 SELECT window_start, n AS archived, n AS streamed FROM ({STREAM_WINDOW_COUNTS_SQL})"""
+
+WINDOW_COUNT_CORRECTIONS_SQL = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") // 30000000 AS w, value IS NOT NULL AS is_line
+           FROM log_messages),
+p AS (SELECT *, coalesce(max(w) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > w, false) AS late FROM d)
+SELECT make_timestamp(w * 30000000) AS window_start, count(*) FILTER (NOT late) AS on_time,
+       count(*) FILTER (late) AS late, count(*) AS n
+FROM p WHERE is_line GROUP BY w"""
+
+# Every message is taken once, in the step that its offset falls into.
+STREAM_RATE_LIMIT_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset" FROM log_messages),
+f AS (SELECT *, ("offset" - min("offset") OVER (PARTITION BY topic, "partition")) // 30 AS batch_id FROM m)
+SELECT batch_id, topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages
+FROM f GROUP BY 1, 2, 3"""
+
+STREAM_RESUME_SQL = """
+WITH t AS (SELECT topic, "partition", max("offset") AS top FROM log_messages GROUP BY 1, 2),
+m AS (SELECT DISTINCT topic, "partition", "offset", decode(value) AS line
+      FROM log_messages WHERE value IS NOT NULL)
+SELECT m.topic, m."partition", m."offset", m.line
+FROM m JOIN t ON m.topic = t.topic AND m."partition" = t."partition"
+WHERE m."offset" >= (t.top + 1) // 2"""

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.operators import leaders, records
 from loglens.operators import messages as msg
-from loglens.operators import records
+from loglens.operators.domains import domain_traffic
 from loglens.operators.ranking import by_count_then_host, top_k
 from loglens.session import new_run_dir
 from loglens.sources import tables
@@ -104,6 +105,19 @@ def daily_rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.daily_rank_movement(tables.log_messages(spark, data_dir))
 
 
+def domain_tree_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct hosts and messages at or below every domain."""
+    return domain_traffic(msg.traffic_host_counts(tables.log_messages(spark, data_dir)))
+
+
+def host_leaders_by_range(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Busiest hosts of every range of days, answered from stored daily summaries alone."""
+    path = out_dir or new_run_dir(spark, "daily_summaries")
+    leaders.daily_summaries(msg.daily_host_counts(tables.log_messages(spark, data_dir))).write.parquet(path)
+    summaries = spark.read.parquet(path)
+    return leaders.range_leaders(summaries, leaders.all_ranges(summaries))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what
 # the jobs above return; the test suite compares each job with it.
 
@@ -199,3 +213,12 @@ c AS (SELECT CAST("timestamp" AS DATE) AS day, {_HOST} AS host, count(*) AS n FR
 r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, encode(host)) AS rank FROM c)
 SELECT r.day, r.host, r.n, r.rank, p.n AS previous_n, p.rank AS previous_rank
 FROM r LEFT JOIN r p ON p.host = r.host AND p.day = r.day - 1"""
+
+DOMAIN_TREE_TRAFFIC_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", split_part(decode(value), '||', 1) AS host
+           FROM log_messages WHERE value IS NOT NULL),
+h AS (SELECT host, count(*) AS n, string_split(host, '.') AS parts FROM m GROUP BY host),
+d AS (SELECT host, n, host AS domain FROM h UNION ALL
+      SELECT host, n, array_to_string(parts[i:], '.') FROM h, LATERAL (SELECT unnest(range(2, len(parts) + 1)) AS i)
+      WHERE NOT regexp_full_match(host, '[0-9.:]+'))
+SELECT domain, count(*) AS hosts, sum(n)::BIGINT AS n FROM d WHERE domain <> '' OR host = '' GROUP BY domain"""

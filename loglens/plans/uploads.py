@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.text import lines_of, numbered_lines
 from loglens.operators import filtering, records
 from loglens.operators.lookalikes import lookalikes
 from loglens.operators.ranking import add_rank
-from loglens.plans.streams import read_batches, stream_path
+from loglens.plans.streams import stream_path
 from loglens.session import new_run_dir
 from loglens.sources import tables
 from loglens.sources.files import read_uploads, write_uploads
@@ -65,13 +65,24 @@ def log_intake(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 
 def registry_snapshot_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """How the registry grew with each day of uploads: hosts, total hits and added hosts."""
+    """How the registry grew with each day of uploads: hosts, total hits and added hosts.  Given
+    the ``root`` of an earlier run, only days from the first new upload on are written again."""
     root = root or new_run_dir(spark, "registry_history")
-    jobs.run(intake.count_per_day(spark, uploads_stream(spark, data_dir), f"{root}/days"))
-    intake.record_days(spark, read_batches(spark, f"{root}/days", "counts"),
-                       tables.host_registry(spark, data_dir), root)
-    return read_batches(spark, root, "history").select(F.col("batch_id").cast("bigint").alias("batch_id"), "hosts",
-                                                       "total_hits", "hosts_added")
+    jobs.run(intake.count_uploads(spark, uploads_stream(spark, data_dir), root))
+    intake.record_history(spark, tables.host_registry(spark, data_dir), root)
+    history = spark.read.parquet(f"{root}/history").where("hosts is not null")
+    batch_id = (F.row_number().over(Window.orderBy("day")) - 1).cast("bigint")         # one row per day
+    return history.select(batch_id.alias("batch_id"), "hosts", "total_hits", "hosts_added")
+
+
+def registry_change_feed(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Registry entries that each day of uploads changed, where a file that is sent again
+    replaces its earlier copy.  Given the ``root`` of an earlier run, the feed goes on."""
+    root = root or new_run_dir(spark, "registry_feed")
+    jobs.run(intake.count_uploads(spark, uploads_stream(spark, data_dir), root))
+    intake.publish_changes(spark, tables.host_registry(spark, data_dir), root)
+    return (spark.read.parquet(f"{root}/feed").where("host is not null")
+            .select("day", "host", "previous_hits", "hit_count", "status"))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the jobs
@@ -107,3 +118,19 @@ SELECT batch_id, ((SELECT count(*) FROM host_registry) + sum(coalesce(added, 0))
        ((SELECT coalesce(sum(hit_count), 0) FROM host_registry) + sum(coalesce(n, 0)) OVER w)::BIGINT AS total_hits,
        coalesce(added, 0) AS hosts_added
 FROM b LEFT JOIN n USING (day) LEFT JOIN f USING (day) WINDOW w AS (ORDER BY day)"""
+
+# The day's last copy of a file replaces the one before it; hits are then summed day by day.
+REGISTRY_CHANGE_FEED_SQL = _LINES + """
+, c AS (SELECT file_name, uploaded_at::DATE AS day, max(struct_pack(a := uploaded_at, u := upload_id)).u AS upload_id
+        FROM log_files GROUP BY 1, 2),
+v AS (SELECT *, lead(day) OVER (PARTITION BY file_name ORDER BY day) AS until FROM c),
+h AS (SELECT upload_id, split_part(line, '||', 1) AS host, count(*) AS n FROM l GROUP BY 1, 2),
+d AS (SELECT DISTINCT day FROM c),
+s AS (SELECT d.day, h.host, sum(h.n) AS n FROM d JOIN v ON v.day <= d.day AND (v.until IS NULL OR d.day < v.until)
+      JOIN h USING (upload_id) GROUP BY 1, 2),
+k AS (SELECT day, host, coalesce(n, 0) AS n FROM d CROSS JOIN (SELECT DISTINCT host FROM h) LEFT JOIN s USING (day, host)),
+g AS (SELECT k.*, lag(n, 1, 0) OVER w AS before, sum(n) OVER w AS ever FROM k WINDOW w AS (PARTITION BY host ORDER BY day))
+SELECT day, g.host, CASE WHEN r.host IS NULL AND ever = n AND before = 0 AND n > 0 THEN NULL
+                         ELSE coalesce(r.hit_count, 0) + before END::BIGINT AS previous_hits,
+       (coalesce(r.hit_count, 0) + n)::BIGINT AS hit_count, coalesce(r.status, '0') AS status
+FROM g LEFT JOIN host_registry r USING (host) WHERE n <> before"""

@@ -20,10 +20,11 @@ from loglens.functions.hosts import host_of
 from loglens.functions.text import decode_utf8
 from loglens.operators import registry as reg
 from loglens.operators.archive import host_dir, positioned_line, write_positioned
-from loglens.operators.messages import window_index
+from loglens.operators.messages import TP, window_index, with_prior_time
 from loglens.operators.ranking import by_count_then_host
 from loglens.operators.snapshots import SnapshotStore
 from loglens.session import session_conf
+from loglens.sources.messages import MESSAGE_ID
 from loglens.streaming.ledger import ledger_for
 
 # A step gets (batch rows, batch id, previous recorded batch id) and returns the
@@ -76,6 +77,54 @@ class MessageBatchHandler:
             lines.unpersist()
 
 
+class WindowCloseHandler:
+    """Line counts of time windows, published when a window closes and corrected for lines
+    that come later.
+
+    A topic partition closes a window with its first message from the window's end on.  What is
+    kept between batches is one row per topic partition: its latest time and the lines of the
+    window that it has open.  ``published`` gets the count of every closed window (``on_time``)
+    and, as a correction, the lines that arrived after it closed (``late``).
+    """
+
+    def __init__(self, store: SnapshotStore, path: str, seconds: int = 30, in_order: bool = False):
+        self.store = store
+        self.path = path
+        self.seconds = seconds
+        self.ledger = ledger_for(store, in_order)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.store.is_committed(batch_id):
+            return
+        prev = self.store.latest_before(batch_id)
+        before = None if prev is None else self.store.read("open_windows", prev)
+        narrow = batch.select(*MESSAGE_ID, "timestamp", F.col("value").isNotNull().alias("is_line"))
+        fresh = self.ledger.unseen(narrow, batch_id).persist()
+        try:
+            window = window_index(F.col("timestamp"), self.seconds)
+            late = F.coalesce(window_index(F.col("prior_max"), self.seconds) > window, F.lit(False))
+            counts = (with_prior_time(fresh, before).where("is_line")
+                      .groupBy(*TP, window.alias("w")).agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late")))
+            times = fresh.select(*TP, "timestamp")
+            if before is not None:
+                times = times.unionByName(before.select(*TP, "timestamp"))
+                counts = (counts.unionByName(before.select(*TP, "w", "on_time", F.lit(0).cast("bigint").alias("late")))
+                          .groupBy(*TP, "w").agg(F.sum("on_time").alias("on_time"), F.sum("late").alias("late")))
+            reached = (times.groupBy(*TP).agg(F.max("timestamp").alias("timestamp"))
+                       .withColumn("open", window_index(F.col("timestamp"), self.seconds)))
+            placed = counts.join(F.broadcast(reached), TP).persist()       # one row per topic partition
+            # Late lines of a window are published at once, the others when it has closed.
+            closed = placed.select(*TP, "w", F.when(F.col("w") < F.col("open"), F.col("on_time")).otherwise(0).alias("on_time"), "late")
+            write_batch_partition(closed.where("on_time > 0 or late > 0"), self.path, batch_id)
+            still_open = placed.where("w = open").select(*TP, "w", "on_time")
+            self.store.write("open_windows", batch_id, reached.join(still_open, TP, "left").select(
+                *TP, "timestamp", F.col("open").alias("w"), F.coalesce("on_time", F.lit(0)).cast("bigint").alias("on_time")))
+            self.store.commit(batch_id, ["open_windows", *self.ledger.record(narrow, fresh, batch_id)])
+            placed.unpersist()
+        finally:
+            fresh.unpersist()
+
+
 def with_line_host(batch: DataFrame) -> DataFrame:
     return batch.withColumn("host", host_of("line"))
 

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loglens.functions.hosts import host_of
 from loglens.operators import filtering
 from loglens.operators.messages import window_start
+from loglens.operators.registry import SEEN_IN_TRAFFIC
 from loglens.operators.snapshots import SnapshotStore
 from loglens.operators.words import per_second_word_counts
+from loglens.session import session_conf
 from loglens.sources.messages import MESSAGE_ID
 from loglens.streaming import handlers as h
 from loglens.streaming.ledger import ledger_for
@@ -137,16 +140,61 @@ def window_counts(spark: SparkSession, messages: DataFrame, root: str, seconds:
     return start(messages, h.MessageBatchHandler(store, [step], in_order), root, trigger)
 
 
-def host_counts_per_file(spark: SparkSession, lines: DataFrame, root: str,
-                         trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-    """Host counts of each file, never added across batches."""
-    store = state(spark, root)
+def close_windows(spark: SparkSession, messages: DataFrame, root: str, seconds: int = 30,
+                  trigger: str = AVAILABLE_NOW, in_order: bool = False) -> StreamingQuery:
+    """Line counts of windows, published as they close and corrected for late lines."""
+    handler = h.WindowCloseHandler(state(spark, root), f"{root}/published", seconds, in_order)
+    return start(messages, handler, root, trigger)
+
+
+def catch_up(query: StreamingQuery) -> None:
+    """Let a query with a processing-time trigger work off all its input, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def take_backlog(messages: DataFrame, root: str, trigger: str = "0 seconds") -> StreamingQuery:
+    """Land every micro-batch of a backlog in its own folder; one that is repeated after a
+    failure replaces its folder."""
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/messages/batch_id={batch_id}")
+
+    return start(messages, land, root, trigger)
+
+
+# Keeps streaming state on disk, where it may outgrow an executor's memory.
+STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass":
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
+def registry_updates(spark: SparkSession, messages: DataFrame, registry: DataFrame, root: str,
+                     trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Count hosts of distinct messages in Spark's state store.  A batch writes only the
+    registry entries that it changed, so it costs what it touches, not the registry's size."""
+    counts = (h.message_lines(messages.where("value is not null").dropDuplicates(MESSAGE_ID))
+              .groupBy("host").agg(F.count(F.lit(1)).alias("n")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = batch.join(registry, "host", "left")
+        entries = known.select("host", (F.coalesce("hit_count", F.lit(0)) + F.col("n")).alias("hit_count"),
+                               F.coalesce("status", F.lit(SEEN_IN_TRAFFIC)).alias("status"))
+        entries.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+
+    with session_conf(spark, STATE_ON_DISK):
+        writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint")
+        return (writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW
+                else writer.trigger(processingTime=trigger)).start()
+
 
-    def per_file(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("file_name", "host").agg(F.count(F.lit(1)).alias("n"))
+def host_counts_per_file(lines: DataFrame, root: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Host counts of each micro-batch in its own folder, never added across batches."""
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("file_name", host_of("line").alias("host")).agg(F.count(F.lit(1)).alias("n"))
+        counts.write.mode("overwrite").parquet(f"{root}/counts/batch_id={batch_id}")
 
-    step = h.rows_step(f"{root}/counts", ["file_name", "host", "n"], per_file)
-    return start(lines, h.LineBatchHandler(store, [step]), root, trigger)
+    return start(lines, count, root, trigger)
 
 
 def registry_first_one(spark: SparkSession, lines: DataFrame, registry: DataFrame, root: str,

@@ -67,6 +67,12 @@ CASES = {
     "log_scan": (uploads.log_scan, uploads.LOG_SCAN_SQL),
     "log_intake": (uploads.log_intake, uploads.LOG_INTAKE_SQL),
     "registry_snapshot_history": (uploads.registry_snapshot_history, uploads.REGISTRY_SNAPSHOT_HISTORY_SQL),
+    "registry_change_feed": (uploads.registry_change_feed, uploads.REGISTRY_CHANGE_FEED_SQL),
+    "registry_node_merge": (registry_jobs.registry_node_merge, registry_jobs.REGISTRY_NODE_MERGE_SQL),
+    "pattern_traffic": (registry_jobs.pattern_traffic, registry_jobs.PATTERN_TRAFFIC_SQL),
+    "message_registry_as_of": (registry_jobs.message_registry_as_of, registry_jobs.MESSAGE_REGISTRY_AS_OF_SQL),
+    "domain_tree_traffic": (traffic.domain_tree_traffic, traffic.DOMAIN_TREE_TRAFFIC_SQL),
+    "host_archive_lookup": (archives.host_archive_lookup, archives.HOST_ARCHIVE_LOOKUP_SQL),
     "second_filter_text_roundtrip": (uploads.second_filter_text_roundtrip,
                                      uploads.SECOND_FILTER_TEXT_ROUNDTRIP_SQL),
 }

@@ -26,6 +26,9 @@ CASES = {
                                  streams.STREAM_COUNT_AND_ARCHIVE_SQL),
     "second_filter_stream": (streams.second_filter_stream, streams.SECOND_FILTER_STREAM_SQL),
     "stream_window_counts": (streams.stream_window_counts, streams.STREAM_WINDOW_COUNTS_SQL),
+    "window_count_corrections": (streams.window_count_corrections, streams.WINDOW_COUNT_CORRECTIONS_SQL),
+    "stream_registry_updates": (streams.stream_registry_updates, streams.STREAM_COUNT_AND_ARCHIVE_SQL),
+    "stream_resume": (streams.stream_resume, streams.STREAM_RESUME_SQL),
     "socket_word_count": (streams.socket_word_count, streams.SOCKET_WORD_COUNT_SQL),
 }
 
