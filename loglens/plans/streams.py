@@ -140,7 +140,7 @@ def stream_host_counts(spark: SparkSession, data_dir: str, root: str | None = No
      .write.mode("ignore").partitionBy("file").parquet(f"{root}/files"))
     files = log_file_stream(spark, f"{root}/files/*", max_files_per_trigger=1)
     jobs.run(jobs.host_counts_per_file(files, root))
-    return spark.read.schema("file_name string, host string, n bigint").parquet(f"{root}/counts")
+    return spark.read.parquet(f"{root}/counts").select("file_name", "host", "n")
 
 
 def stream_registry_one(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
