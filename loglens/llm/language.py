@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -46,8 +46,11 @@ def read_pieces(vocabulary: str | None = None) -> list[str]:
 
 
 def words_of(text: str | None) -> list[str]:
-    """Lower-case runs of letters."""
-    return LETTERS.findall((text or "").lower())
+    """Lower-case runs of letters.  Number signs such as \u00bd are none."""
+    words = LETTERS.findall((text or "").lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return [part for w in words for part in "".join(c if c.isalpha() else " " for c in w).split()]
 
 
 class Pieces:
@@ -183,10 +186,9 @@ def learn(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,%d})" % LONGEST_RUN)))
     counts = stored(drawn.select("lang", word.alias("word")).groupBy("lang", "word")
                     .agg(F.count("*").alias("n")), "language-words")
-    frames = [counts.where(F.col("lang") == row["lang"]).orderBy(F.desc("n"), "word")
-              .limit(words_per_language).toPandas() for row in sizes]
-    frame = pd.concat(frames) if frames else pd.DataFrame({"lang": [], "word": [], "n": []})
-    return fit(frame, read_pieces(vocabulary))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    frequent = counts.withColumn("place", place).where(F.col("place") <= words_per_language)
+    return fit(frequent.select("lang", "word", "n").toPandas(), read_pieces(vocabulary))
 
 
 def predict(text: Column, model: LanguageModel) -> Column:

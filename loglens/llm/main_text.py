@@ -20,14 +20,14 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.common import stored
 from loglens.llm.url_filter import host_of
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|"                                  # comments, declarations
-                   r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|"          # tags
+                   r"<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|"  # tags; a quote after = hides >
                    r"</?[a-zA-Z][^<>]*\Z|"                                                # a tag cut off at the end
                    r"([^<]+|<)", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -52,6 +52,11 @@ PLACES = {"banner", "breadcrumb", "breadcrumbs", "footer", "header", "menu", "mo
 STATES = {"has", "no", "with", "without", "is", "open", "closed", "enabled", "disabled", "free"}
 ARTICLE = {"article", "main"}
 
+# Share of a page's text that must be left for its host to judge it, and of a host's pages that
+# show a block which no article has.
+LEAST_LEFT = 0.2
+MOST_PAGES = 0.9
+
 BLOCKS = "array<struct<path:string,text:string,article:boolean>>"
 
 
@@ -191,7 +196,8 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
     The importance of a block is one minus its entropy over the host's pages,
     ``log(pages with the block) / log(pages)``, and ``article_bonus`` more in an article.
     Pages with the same blocks count once, so copies of an article do not make it look like a
-    menu; two pages are too few to tell an edited copy of a marked article from its layout.
+    menu.  Where little of a page would be left, it is an edited copy of others: then only blocks
+    of hardly any importance go, or none if even that leaves little.
     A null page is empty; pages without a URL form a host of their own.
     """
     @F.pandas_udf(BLOCKS)
@@ -213,9 +219,21 @@ def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url
     shown = (nodes.select("host", F.explode("nodes").alias("at")).groupBy("host", "at.node", "at.article")
              .agg(F.count("*").alias("shown")).where(F.col("shown") > F.when(F.col("article"), 2).otherwise(1)))
     importance = 1 - F.log("shown") / F.log("pages") + F.when(F.col("article"), article_bonus).otherwise(0.0)
-    removed = (shown.join(sizes, "host").where(importance < least_importance)
-               .groupBy("host").agg(F.collect_set("node").alias("removed")))
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("removed", b["node"]), F.lit(False)))
+    # Stored first, so that the join may split a large host over tasks.
+    removed = stored(shown.join(sizes, "host").where(importance < least_importance)
+                     .groupBy("host").agg(F.collect_set("node").alias("removed"),
+                                          F.collect_set(F.when(F.col("shown") > F.col("pages") * MOST_PAGES, F.col("node")))
+                                          .alias("everywhere")), "page-removed")
+
+    def without(nodes: str) -> Column:
+        return F.filter("blocks", lambda b: ~F.coalesce(F.array_contains(nodes, b["node"]), F.lit(False)))
+
+    def enough(some: Column) -> Column:
+        size = lambda x: F.aggregate(x, F.lit(0), lambda n, b: n + F.length(b["text"]))
+        return size(some) >= LEAST_LEFT * size(F.col("blocks"))
+
+    kept = (F.when(F.col("removed").isNull() | enough(without("removed")), without("removed"))
+            .when(enough(without("everywhere")), without("everywhere")).otherwise(F.col("blocks")))
     return (blocks.join(removed, "host", "left")
             .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -19,6 +19,7 @@ from loglens.llm.common import stored, word_count
 from loglens.operators.ranking import add_rank
 
 KEY_BUCKETS = 4096
+FEW_SOURCES = 1 << 16     # tables of up to so many sources go to every task
 
 
 def sampling_key(doc_id: Column, quality: Column, seed: int = 0) -> Column:
@@ -78,8 +79,12 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     targets = (targets.withColumn("epochs", epochs)
                .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
 
+    few = totals.count() <= FEW_SOURCES
+
     def of_source(frame: DataFrame, more: DataFrame) -> DataFrame:
+        """Join figures of sources without dealing out documents by source, if they are few."""
         more = more.withColumnRenamed("source", "_source")
+        more = F.broadcast(more) if few else more
         return frame.join(more, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
     falling = Window.partitionBy("source").orderBy(F.desc("bucket"))

@@ -18,12 +18,13 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays unclear."""
+    """Drop documents without letters and those whose language stays unclear; documents that
+    have no language yet get the one found."""
     model = language.learn(docs)
     found = language.predict(F.col("text"), model)
     return (docs.withColumn("_found", found)
             .where((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE))
-            .drop("_found"))
+            .withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

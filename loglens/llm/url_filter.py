@@ -46,10 +46,6 @@ RULES = (
     Rule("block", "com", "/de/"),
 )
 
-# Parts of host names that put a host on the list of unwanted hosts.
-UNWANTED_NAMES = ("adult", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
-
-
 def host_of(url: Column) -> Column:
     """Host after the first ``://``, A-Z lower-cased; empty without one and for null."""
     found = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -108,13 +104,13 @@ def is_listed(key: Column, levels: list[Level]) -> Column:
 
 
 def judge(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", rules: tuple[Rule, ...] = RULES,
-          unwanted_names: tuple[str, ...] = UNWANTED_NAMES) -> DataFrame:
+          unwanted_hosts: DataFrame | None = None) -> DataFrame:
     """Verdict on every URL.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (key of the longest rule that fits,
-    else null) and ``verdict``, ``allow`` or ``block``.  Where no rule fits, hosts with an
-    unwanted name are blocked and all others allowed.  A null URL and one without ``://``
-    have an empty host and path and are allowed.
+    else null) and ``verdict``, ``allow`` or ``block``.  Where no rule fits, the hosts listed in
+    ``unwanted_hosts`` (one column ``host``, in lower case) are blocked and all others allowed.  A
+    null URL and one without ``://`` have an empty host and path and are allowed.
     """
     urls = pages.select(F.col(id_column).alias("page_id"), host_of(F.col(url_column)).alias("host"),
                         path_of(F.col(url_column)).alias("path"))
@@ -123,12 +119,13 @@ def judge(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
     parts = [F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, length))
              for _, labels, length in shapes]
     keys = urls.select(F.explode(F.array(*parts)).alias("key")).distinct()
-    hosts = stored(urls.select(F.col("host").alias("key")).distinct(), "url-hosts")
-    unwanted = hosts.where(F.col("key").rlike("|".join(unwanted_names))) if unwanted_names else hosts.limit(0)
+    hosts = urls.select(F.col("host").alias("key")).distinct()
     spark = pages.sparkSession
     cascade = {verdict: build_cascade(spark.createDataFrame([(r.key,) for r in rules if r.verdict == verdict],
                                                             "key string"), keys) for verdict in ("allow", "block")}
-    named = build_cascade(unwanted, hosts)
+    # Only hosts of the corpus can be asked for.
+    named = [] if unwanted_hosts is None else build_cascade(
+        hosts.join(unwanted_hosts.select(F.col("host").alias("key")), "key", "left_semi"), hosts)
 
     def fit(key: Column) -> Column:
         ruled = (F.when(is_listed(key, cascade["allow"]), F.lit("allow"))

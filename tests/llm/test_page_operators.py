@@ -11,7 +11,9 @@ URLS = ["http://a.Example.org/es/5?x", "https://example.org/en/12#t", "http://x.
 
 def test_urls_follow_the_longest_rule(spark):
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(URLS)], "page_id long, url string, key string")
-    rows = {r.page_id: r for r in url_filter.judge(pages).collect()}
+    unwanted = spark.createDataFrame([("cheap-pills.net",), ("absent.net",), (None,)], "host string")
+    rows = {r.page_id: r for r in url_filter.judge(pages, unwanted_hosts=unwanted).collect()}
+    assert {r.verdict for r in url_filter.judge(pages).where("rule is null").collect()} == {"allow"}
     assert [rows[i].rule for i in range(len(URLS))] == [
         "example.org/es/", "example.org/en/1", "org/", None, "com/fr/", "com/de/", "org/", None, None, None, None, None]
     assert [rows[i].verdict for i in range(len(URLS))] == [
@@ -75,3 +77,21 @@ def test_names_and_forms_do_not_drop_the_article(spark):
              f'<article>{story}<div class="related"><a href="/1">Another story</a></div></article>',
              f'<article>{story}</article><div id="comments"><article class="comment-body">First!</article></div>']
     assert texts_of(spark, pages) == ["Title\nA story of some length"] * len(pages)
+
+
+def test_edited_copies_on_one_host_keep_their_article(spark):
+    story = [f"Paragraph {k} of a long story that many pages of this host repeat" for k in range(6)]
+    for mark in ("article", "div"):
+        for changed in (0, 3):
+            pages = []
+            for i in range(4):
+                parts = [f"Title {i}" if k == changed else text for k, text in enumerate(story)]
+                pages.append("<body><nav>Menu</nav>" + f"<{mark}>" + "".join(f"<p>{t}</p>" for t in parts) + f"</{mark}></body>")
+            assert texts_of(spark, pages, "one") == ["\n".join(f"Title {i}" if k == changed else t for k, t in enumerate(story))
+                                                    for i in range(4)]
+
+
+def test_tags_with_stray_quotes_are_no_text(spark):
+    pages = ['<p><a title="5" screen">link</a> on', "<p class='x' y' z>text</p>", '<p title="a > b">text', '<p title="open>text</p>',
+             "<p>" + '<a b="' * 3000]
+    assert texts_of(spark, pages)[:4] == ["link on", "text", "text", "text"]
