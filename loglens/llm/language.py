@@ -48,7 +48,7 @@ def read_pieces(vocabulary: str | None = None) -> list[str]:
 def words_of(text: str | None) -> list[str]:
     """Lower-case runs of letters.  Number signs such as \u00bd are none."""
     words = LETTERS.findall((text or "").lower())
-    if all(map(str.isalpha, words)):
+    if not words or "".join(words).isalpha():
         return words
     return [part for w in words for part in "".join(c if c.isalpha() else " " for c in w).split()]
 
