@@ -139,8 +139,8 @@ def stream_host_counts(spark: SparkSession, data_dir: str, root: str | None = No
     (tables.log_lines(spark, data_dir).withColumn("file", F.md5("file_name")).repartition("file")
      .write.mode("ignore").partitionBy("file").parquet(f"{root}/files"))
     files = log_file_stream(spark, f"{root}/files/*", max_files_per_trigger=1)
-    jobs.run(jobs.host_counts_per_file(files, root))
-    return spark.read.parquet(f"{root}/counts").select("file_name", "host", "n")
+    jobs.run(jobs.host_counts_per_file(spark, files, root))
+    return read_batches(spark, root, "counts").select("file_name", "host", "n")
 
 
 def stream_registry_one(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
