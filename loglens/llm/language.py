@@ -26,7 +26,8 @@ from loglens.llm.common import stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"          # marks the beginning of a word in the vocabulary
-LONGEST_RUN = 40          # longer runs of letters are scored in stretches of this length
+LONGEST_LEARNT = 40       # longer runs of letters are learnt from in stretches of this length
+RESCALED = 8              # letters after which sums are brought back to a range that floats hold
 RARE = 1e-7               # probability of a letter that no piece covers
 KNOWN_WORDS = 1 << 18     # word scores a task remembers; more only cost time
 UNKNOWN = "und"
@@ -128,6 +129,28 @@ class Lattice:
                 np.add.at(sums[start], rows, sums[self.ends[at], rows] * probabilities[self.pieces[at]])
         return sums
 
+    def log_totals(self, probabilities: np.ndarray) -> np.ndarray:
+        """Log-probability of every word, of any length; the longest words come first.
+
+        Only the sums that pieces still reach back to are held, and words that have ended
+        cost no further work.
+        """
+        held = int((self.ends - self.starts).max(initial=0)) + 1
+        sums = np.zeros((held, len(self.sizes), probabilities.shape[1]))
+        sums[0] = 1
+        scale = np.zeros(sums.shape[1:])
+        left = np.searchsorted(-self.sizes, -np.arange(self.sizes.max(initial=0) + 2), "right")
+        for end, (a, b) in enumerate(zip(self.steps[:-1], self.steps[1:]), 1):
+            now, rows, going = sums[end % held], self.rows[a:b], left[end + 1]
+            now[:left[end]] = 0
+            np.add.at(now, rows, sums[self.starts[a:b] % held, rows] * probabilities[self.pieces[a:b]])
+            scale[going:left[end]] += np.log(now[going:left[end]])
+            if end % RESCALED == 0 and going:
+                top = sums[:, :going].max(0)
+                sums[:, :going] /= top
+                scale[:going] += np.log(top)
+        return scale
+
     def totals(self, forward: np.ndarray) -> np.ndarray:
         return forward[self.sizes, np.arange(len(self.sizes))]
 
@@ -142,8 +165,10 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word in each language."""
-        lattice = Lattice(words, self.pieces)
-        return np.log(lattice.totals(lattice.forward(self.probabilities)))
+        order = np.argsort([-len(w) for w in words], kind="stable")
+        scores = np.empty((len(words), len(self.languages)))
+        scores[order] = Lattice([words[i] for i in order], self.pieces).log_totals(self.probabilities)
+        return scores
 
 
 def fit(counts: pd.DataFrame, pieces: list[str], rounds: int = 4, smoothing: float = 0.1) -> LanguageModel:
@@ -183,7 +208,7 @@ def learn(labelled: DataFrame, text_column: str = "text", lang_column: str = "la
     sizes = known.groupBy("lang").count().collect()
     shares = [F.when(F.col("lang") == row["lang"], docs_per_language / row["count"]) for row in sizes]
     drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.coalesce(*shares, F.lit(0.0)) * (1 << 20))
-    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,%d})" % LONGEST_RUN)))
+    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{1,%d})" % LONGEST_LEARNT)))
     counts = stored(drawn.select("lang", word.alias("word")).groupBy("lang", "word")
                     .agg(F.count("*").alias("n")), "language-words")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
@@ -207,8 +232,6 @@ def predict(text: Column, model: LanguageModel) -> Column:
             found, ends = [], []
             for text in texts:
                 words = words_of(text)
-                if words and max(map(len, words)) > LONGEST_RUN:
-                    words = [w[i:i + LONGEST_RUN] for w in words for i in range(0, len(w), LONGEST_RUN)]
                 found += [ids.setdefault(w, len(ids)) for w in words]
                 ends.append(len(found))
             fresh = list(ids)[len(table):]

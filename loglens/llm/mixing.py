@@ -2,12 +2,14 @@
 
 Every source gets a budget of words.  A budget of more than the source holds is met by
 complete epochs first.  What remains is filled by a weighted sample without replacement:
-each document draws the key ``u ** (1 / quality)`` and documents are taken by falling key
-until their words reach the budget.
+each document draws an exponential key, divided by its quality weight, and documents are
+taken by rising key until their words reach the budget.
 
 The running sum is taken over buckets of the key first and over single documents only in
 the one bucket where a source's budget ends, so a source with most of the documents is
-never sorted in one task.  What a source takes is then described by a single cut-off key.
+never sorted in one task.  Buckets are steps of the key's logarithm, so none holds more than
+about one document in 4,000, whatever the weights.  What a source takes is then described by a
+single cut-off key.
 """
 
 from __future__ import annotations
@@ -18,14 +20,14 @@ from pyspark.sql import functions as F
 from loglens.llm.common import stored, word_count
 from loglens.operators.ranking import add_rank
 
-KEY_BUCKETS = 4096
+BUCKETS_PER_DOUBLING = 1024
 FEW_SOURCES = 1 << 16     # tables of up to so many sources go to every task
 
 
 def sampling_key(doc_id: Column, quality: Column, seed: int = 0) -> Column:
-    """Key between 0 and 1, the same in every run; better documents draw higher ones."""
-    drawn = F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11).cast("double")
-    return F.pow((drawn + 0.5) / float(1 << 53), 1 / quality)
+    """Positive key, the same in every run; better documents draw lower ones."""
+    drawn = F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 12).cast("double")
+    return -F.ln((drawn + 0.5) / float(1 << 52)) / F.greatest(F.lit(1e-300), F.least(F.lit(1e300), quality))
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_epochs: int = 3) -> DataFrame:
@@ -51,11 +53,11 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = (5, 2, 1), mos
 
 def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
         quality: DataFrame | None = None, weights: tuple[int, ...] = (5, 2, 1), most_epochs: int = 3,
-        seed: int = 0) -> DataFrame:
+        seed: int = 0, usual_quality: float = 0.75) -> DataFrame:
     """Words that the mix takes of every document.
 
-    ``quality`` optionally gives (``doc_id``, ``weight``) with weights from 0.5 to 1;
-    documents without one weigh 0.75.  Returns ``doc_id``, ``source``, ``size`` in words,
+    ``quality`` optionally gives (``doc_id``, ``weight``); only the ratios of weights count.
+    Documents without one weigh ``usual_quality``, and those that weigh 0 or less come last.  Returns ``doc_id``, ``source``, ``size`` in words,
     ``source_size``, ``target`` and ``taken``: the document's words times the epochs and
     the sample that take it.  The sample stops before the budget is passed; the document
     that fits the remaining gap best then fills it.
@@ -65,13 +67,13 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
     """
     sized = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(source_column).alias("source"),
                         word_count(F.col(text_column)).alias("size"))
-    weight = F.lit(0.75)
+    weight = F.lit(usual_quality)
     if quality is not None:
         sized = sized.join(quality.select("doc_id", "weight").dropDuplicates(["doc_id"]), "doc_id", "left")
-        weight = F.coalesce(F.greatest(F.lit(0.5), F.least(F.lit(1.0), F.col("weight"))), weight)
+        weight = F.coalesce(F.nanvl(F.col("weight").cast("double"), weight), weight)
     sized = stored(sized.select("doc_id", "source", "size", sampling_key(F.col("doc_id"), weight, seed).alias("key")),
                    "mix-sizes")
-    bucket = F.floor(F.col("key") * KEY_BUCKETS)
+    bucket = F.floor(F.log2("key") * BUCKETS_PER_DOUBLING)
     parts = sized.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
     totals = parts.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(totals, weights, most_epochs)
@@ -87,25 +89,23 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
         more = F.broadcast(more) if few else more
         return frame.join(more, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
-    falling = Window.partitionBy("source").orderBy(F.desc("bucket"))
-    last = (of_source(parts.withColumn("reached", F.sum("words").over(falling)), targets.select("source", "rest"))
+    rising = Window.partitionBy("source").orderBy("bucket")
+    last = (of_source(parts.withColumn("reached", F.sum("words").over(rising)), targets.select("source", "rest"))
             .where("reached > rest")
-            .groupBy("source").agg(F.max_by(F.struct("bucket", F.expr("reached - words").alias("before"), "rest"),
+            .groupBy("source").agg(F.min_by(F.struct("bucket", F.expr("reached - words").alias("before"), "rest"),
                                             "bucket").alias("last"))
             .select("source", "last.*"))
-    in_order = Window.partitionBy("source").orderBy(F.desc("key"), "doc_id")
+    in_order = Window.partitionBy("source").orderBy("key", "doc_id")
     edge = (of_source(sized, last).where(bucket == F.col("bucket"))
             .withColumn("reached", F.col("before") + F.sum("size").over(in_order))
             .where("reached <= rest")
-            .groupBy("source").agg(F.min(F.struct("key", (-F.col("doc_id")).alias("after"))).alias("edge"),
+            .groupBy("source").agg(F.max(F.struct("key", "doc_id")).alias("edge"),
                                    F.max("reached").alias("reached")))
     cuts = stored(of_source(of_source(targets, last.select("source", "bucket", "before")), edge)
-                  .select("source", "source_size", "target", "epochs",
-                          F.coalesce("edge.key", (F.col("bucket") + 1) / KEY_BUCKETS, F.lit(2.0)).alias("cut"),
-                          (-F.col("edge.after")).alias("cut_id"),
+                  .select("source", "source_size", "target", "epochs", F.col("bucket").alias("last_bucket"), "edge",
                           (F.col("rest") - F.coalesce("reached", "before")).alias("gap")), "mix-cuts")
-    sampled = F.coalesce((F.col("key") > F.col("cut"))
-                         | ((F.col("key") == F.col("cut")) & (F.col("doc_id") <= F.col("cut_id"))), F.lit(False))
+    sampled = F.coalesce((bucket < F.col("last_bucket"))
+                         | ((bucket == F.col("last_bucket")) & (F.struct("key", "doc_id") <= F.col("edge"))), F.lit(False))
     off = F.abs(F.col("size") - F.col("gap"))
     filler = (of_source(sized, cuts).where(~sampled & (off < F.col("gap")))
               .groupBy("source").agg(F.min(F.struct(off.alias("off"), "doc_id")).alias("filler"))

@@ -22,6 +22,7 @@ from loglens.functions.bits import bit_is_set, packed_words, words_literal
 from loglens.llm.common import stored
 
 MOST_HASHES = 4     # more would save bits, but make the tested expression longer
+MOST_LISTED = 1 << 20     # hosts whose filter fits into the tested expression
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -104,13 +105,14 @@ def is_listed(key: Column, levels: list[Level]) -> Column:
 
 
 def judge(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", rules: tuple[Rule, ...] = RULES,
-          unwanted_hosts: DataFrame | None = None) -> DataFrame:
+          unwanted_hosts: DataFrame | None = None, most_listed: int = MOST_LISTED) -> DataFrame:
     """Verdict on every URL.
 
     Returns ``page_id``, ``host``, ``path``, ``rule`` (key of the longest rule that fits,
     else null) and ``verdict``, ``allow`` or ``block``.  Where no rule fits, the hosts listed in
     ``unwanted_hosts`` (one column ``host``, in lower case) are blocked and all others allowed.  A
-    null URL and one without ``://`` have an empty host and path and are allowed.
+    null URL and one without ``://`` have an empty host and path and are allowed.  If more than
+    ``most_listed`` unwanted hosts occur in the URLs, they are looked up by a join instead of a filter.
     """
     urls = pages.select(F.col(id_column).alias("page_id"), host_of(F.col(url_column)).alias("host"),
                         path_of(F.col(url_column)).alias("path"))
@@ -123,9 +125,15 @@ def judge(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
     spark = pages.sparkSession
     cascade = {verdict: build_cascade(spark.createDataFrame([(r.key,) for r in rules if r.verdict == verdict],
                                                             "key string"), keys) for verdict in ("allow", "block")}
-    # Only hosts of the corpus can be asked for.
-    named = [] if unwanted_hosts is None else build_cascade(
-        hosts.join(unwanted_hosts.select(F.col("host").alias("key")), "key", "left_semi"), hosts)
+    unwanted = F.lit(False)
+    if unwanted_hosts is not None:
+        # Only hosts of the corpus can be asked for.
+        named = stored(hosts.join(unwanted_hosts.select(F.col("host").alias("key")), "key", "left_semi"), "unwanted-hosts")
+        if named.count() <= most_listed:
+            unwanted = is_listed(F.col("host"), build_cascade(named, hosts))
+        else:
+            urls = urls.join(named.select(F.col("key").alias("_named")), F.col("host") == F.col("_named"), "left")
+            unwanted = F.col("_named").isNotNull()
 
     def fit(key: Column) -> Column:
         ruled = (F.when(is_listed(key, cascade["allow"]), F.lit("allow"))
@@ -133,7 +141,7 @@ def judge(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
         return F.struct(key.alias("rule"), ruled.alias("verdict"))
 
     longest = F.get(F.filter(F.transform(F.array(*parts), fit), lambda x: x["verdict"].isNotNull()), F.lit(0))
-    default = F.when(is_listed(F.col("host"), named), F.lit("block")).otherwise(F.lit("allow"))
+    default = F.when(unwanted, F.lit("block")).otherwise(F.lit("allow"))
     return (urls.withColumn("fit", longest)
             .select("page_id", "host", "path", F.col("fit.rule").alias("rule"),
                     F.coalesce("fit.verdict", default).alias("verdict")))

@@ -18,6 +18,8 @@ def test_urls_follow_the_longest_rule(spark):
         "example.org/es/", "example.org/en/1", "org/", None, "com/fr/", "com/de/", "org/", None, None, None, None, None]
     assert [rows[i].verdict for i in range(len(URLS))] == [
         "block", "block", "allow", "allow", "allow", "block", "allow", "block", "allow", "allow", "allow", "allow"]
+    joined = url_filter.judge(pages, unwanted_hosts=unwanted, most_listed=0)
+    assert {r.page_id: r for r in joined.collect()} == rows
     assert (rows[0].host, rows[0].path, rows[8].host, rows[10].host) == ("a.example.org", "/es/5", "", "a.net")
 
 
