@@ -30,9 +30,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Phrase fingerprints of every document, and how near an edited version and the next
-    document are."""
-    return phrases.compare_with_next(read_table(spark, data_dir, "documents"))
+    """Phrase fingerprint of every document; ``phrases.likeness`` compares two of them."""
+    return read_table(spark, data_dir, "documents").select("doc_id", phrases.fingerprint(F.col("text")).alias("fingerprint"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

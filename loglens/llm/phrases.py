@@ -9,33 +9,27 @@ bin by bin without the texts.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 BINS = 128
 CHANCE = 1 / 255          # that two different minima keep the same byte
 BASE = 0x9E3779B97F4A7C15 | 1
 
-COLUMNS = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-           "edited_fingerprint string, near_edited double, near_next double")
-COMPARED = pa.schema([(name, pa.type_for_alias(kind.replace("long", "int64")))
-                      for name, kind in map(str.split, COLUMNS.split(", "))])
-
 
-def cut_phrases(text: str, phrases: dict[str, None], begun: str = "") -> str:
-    """Add the phrases of ``text`` in order, the first one continuing ``begun``.  Returns
-    the last piece if it is no new phrase yet."""
+def phrases_of(text: str) -> dict[str, None]:
+    """The different phrases of a text in order; a last piece that is no new phrase is left out."""
+    phrases: dict[str, None] = {}
+    begun = ""
     for letter in text:
         begun += letter
         if begun not in phrases:
             phrases[begun] = None
             begun = ""
-    return begun
+    return phrases
 
 
 def sketch(phrases: dict[str, None]) -> np.ndarray:
@@ -59,91 +53,30 @@ def sketch(phrases: dict[str, None]) -> np.ndarray:
     return kept
 
 
-def fingerprint_of(text: str | None) -> np.ndarray:
-    """Fingerprint of a text; null counts as empty."""
-    phrases: dict[str, None] = {}
-    cut_phrases(text or "", phrases)
-    return sketch(phrases)
-
-
-def likeness(one: np.ndarray, other: np.ndarray) -> float:
-    """Estimated share of common phrases, 0 to 1; 1 for equal fingerprints."""
-    either = np.count_nonzero(one | other)
-    if not either:
-        return 1.0
-    same = np.count_nonzero((one == other) & (one > 0)) / either
-    return max(0.0, (same - CHANCE) / (1 - CHANCE))
-
-
-class Parsed:
-    """A document's fingerprint, and its phrases up to where the edit begins.  The edited
-    text shares those, so only its last third has to be cut anew."""
-
-    def __init__(self, doc_id: int | None, text: str):
-        self.doc_id, self.text, self.kept = doc_id, text, len(text) - len(text) // 3
-        self.phrases: dict[str, None] = {}
-        self.begun = cut_phrases(text[:self.kept], self.phrases)
-        whole = self.phrases.copy()
-        cut_phrases(text[self.kept:], whole, self.begun)
-        self.fingerprint = sketch(whole)
-
-    def compared_with(self, following: Parsed) -> tuple:
-        added = following.text[:len(self.text) // 3]
-        edited = self.text[:self.kept] + added
-        cut_phrases(added, self.phrases, self.begun)
-        changed = sketch(self.phrases)
-        return (self.doc_id, len(self.text), hashlib.sha256(edited.encode()).hexdigest(),
-                self.fingerprint.tobytes().hex(), changed.tobytes().hex(),
-                likeness(self.fingerprint, changed), likeness(self.fingerprint, following.fingerprint))
-
-
-def compare_with_next(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Fingerprint every document, an edited version of it, and the document after it.
-
-    Documents are taken by descending id; after the last comes the first.  The edit
-    replaces the last third of the code points by the beginning of the next document.
-    Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
-    ``edited_fingerprint`` (hex) and the likenesses ``near_edited`` and ``near_next``.
-
-    Null texts count as empty.  Null ids come last; rows with equal ids are ordered by
-    text.  A single document follows itself.
-
-    Ids are cut into ranges that tasks read in order.  The first document of a range also
-    goes to the range before, so only one document per range is sent twice.
+def fingerprint(text: Column) -> Column:
+    """Fingerprint of a text as ``2 * BINS`` hex digits.
+
+    Equal texts have equal fingerprints.  A null text counts as empty; the fingerprint of an
+    empty text is all zeros.  Texts of any length are read to their end.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges)))
-    place = F.coalesce(F.size(F.filter(F.lit([int(c) for c in cuts]).cast("array<long>"),
-                                       lambda c: c > F.col("doc_id"))), F.lit(len(cuts) + 1))
-    place = F.when(F.col("doc_id").isNull(), len(cuts) + 1).otherwise(place)
-    docs = docs.withColumn("range", place)
-    first = docs.groupBy("range").agg(F.max("doc_id").alias("first_id")).orderBy("range").collect()
-    before = [(row.first_id, row.range, first[i - 1].range) for i, row in enumerate(first)]
-    heads = spark.createDataFrame(before, "first_id long, own int, before int")
-    sent = (docs.join(F.broadcast(heads), (docs.range == heads.own) & docs.doc_id.eqNullSafe(heads.first_id), "left")
-            .withColumn("to", F.explode(F.array_compact(F.array(
-                F.struct(F.lit(0).alias("ahead"), F.col("range").alias("range")),
-                F.when(F.col("before").isNotNull(), F.struct(F.lit(1).alias("ahead"), F.col("before").alias("range")))))))
-            .select("to.range", "to.ahead", "doc_id", "text")
-            .repartition("range")
-            .sortWithinPartitions("range", "ahead", F.desc_nulls_last("doc_id"), "text"))
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, waiting = None, None
-        for batch in batches:
-            rows = []
-            for to, ahead, doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                if ahead and waiting is None:
-                    continue
-                parsed = Parsed(doc_id, text)
-                if waiting is not None and place == to:
-                    rows.append(waiting.compared_with(parsed))
-                place, waiting = to, None if ahead else parsed
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values, kind) for values, kind in zip(zip(*rows) if rows else [[]] * 7, COMPARED.types)],
-                schema=COMPARED)
-
-    return sent.mapInArrow(compared, COLUMNS)
+    return _fingerprint(F.coalesce(text, F.lit("")))
+
+
+def likeness(one: Column, other: Column) -> Column:
+    """Estimated share of common phrases of two texts, from their fingerprints: 0 to 1, and 1
+    for equal fingerprints.  Null if a fingerprint is null."""
+    return F.when(one.isNotNull() & other.isNotNull(), _likeness(one, other))
+
+
+@F.pandas_udf(StringType())
+def _fingerprint(texts: pd.Series) -> pd.Series:
+    return pd.Series([sketch(phrases_of(text)).tobytes().hex() for text in texts], dtype=object)
+
+
+@F.pandas_udf(DoubleType())
+def _likeness(ones: pd.Series, others: pd.Series) -> pd.Series:
+    one, other = (np.frombuffer(bytes.fromhex("".join(prints.fillna("00" * BINS))), dtype=np.uint8).reshape(-1, BINS)
+                  for prints in (ones, others))
+    either = np.count_nonzero(one | other, axis=1)
+    same = np.count_nonzero((one == other) & (one > 0), axis=1) / np.maximum(either, 1)
+    return pd.Series(np.where(either > 0, np.maximum(0.0, (same - CHANCE) / (1 - CHANCE)), 1.0))
