@@ -73,9 +73,9 @@ class SnapshotStore:
         df.write.mode("overwrite").parquet(self.table_path(table, batch_id))
 
     def commit(self, batch_id: int, tables: list[str]) -> None:
-        row = [(int(batch_id), ",".join(tables), int(time.time() * 1000))]
-        self.spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.manifest_path)
+        row = self.spark.sql("SELECT * FROM VALUES (bigint(:batch_id), :tables, bigint(:at)) AS t(batch_id, tables, committed_at_ms)",
+                             {"batch_id": int(batch_id), "tables": ",".join(tables), "at": int(time.time() * 1000)})
+        row.write.mode("append").parquet(self.manifest_path)
         self._load().add(int(batch_id))
 
     def tables_of(self, batch_id: int) -> list[str]:

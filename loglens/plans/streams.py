@@ -133,14 +133,25 @@ def second_filter_stream(spark: SparkSession, data_dir: str, root: str | None =
     return read_batches(spark, root, "kept").drop("batch_id")
 
 
+# Streams that work through rotated files side by side.
+FILE_STREAMS = 16
+
+
 def stream_host_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Host counts of every rotated file, each file taken as one micro-batch."""
+    """Host counts of every rotated file, each file taken as one micro-batch.  The files are dealt
+    over several streams, as a micro-batch of one small file is mostly waiting."""
     root = root or new_run_dir(spark, "stream_host_counts")
-    (tables.log_lines(spark, data_dir).withColumn("file", F.md5("file_name")).repartition("file")
-     .write.mode("ignore").partitionBy("file").parquet(f"{root}/files"))
-    files = log_file_stream(spark, f"{root}/files/*", max_files_per_trigger=1)
-    jobs.run(jobs.host_counts_per_file(spark, files, root))
-    return read_batches(spark, root, "counts").select("file_name", "host", "n")
+    (tables.log_lines(spark, data_dir)
+     .withColumn("stream", F.pmod(F.xxhash64("file_name"), F.lit(FILE_STREAMS))).withColumn("file", F.md5("file_name"))
+     .repartition("stream", "file").write.mode("ignore").partitionBy("stream", "file").parquet(f"{root}/files"))
+    dealt = spark.read.schema("stream bigint").parquet(f"{root}/files").distinct().collect()      # one row per stream
+    roots = {row.stream: f"{root}/streams/{row.stream}" for row in dealt}
+    jobs.run_all([jobs.host_counts_per_file(spark, log_file_stream(spark, f"{root}/files/stream={k}/*", max_files_per_trigger=1), own)
+                  for k, own in roots.items()])
+    counts = spark.createDataFrame([], "file_name string, host string, n bigint")
+    for own in roots.values():
+        counts = counts.unionByName(read_batches(spark, own, "counts").select("file_name", "host", "n"))
+    return counts
 
 
 def stream_registry_one(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

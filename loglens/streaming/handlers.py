@@ -42,11 +42,9 @@ def message_lines(raw: DataFrame) -> DataFrame:
             .withColumn("host", host_of("line")))
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as the ``batch_id=<id>`` partition of ``path``, replacing only it."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").format(fmt).save(path))
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 class MessageBatchHandler:
@@ -131,26 +129,31 @@ def with_line_host(batch: DataFrame) -> DataFrame:
 
 class LineBatchHandler:
     """Processing of batches of stored lines.
-    ``prepare`` derives the step input from the batch (by default, adds the host)."""
+    ``prepare`` derives the step input from the batch (by default, adds the host).  ``cached``
+    keeps it for steps that read it more than once."""
 
     def __init__(self, store: SnapshotStore, steps: list[Step],
-                 prepare: Callable[[DataFrame], DataFrame] = with_line_host):
+                 prepare: Callable[[DataFrame], DataFrame] = with_line_host, cached: bool = True):
         self.store = store
         self.steps = steps
         self.prepare = prepare
+        self.cached = cached
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.is_committed(batch_id):
             return
         prev = self.store.latest_before(batch_id)
-        lines = self.prepare(batch).persist()
+        lines = self.prepare(batch)
+        if self.cached:
+            lines.persist()
         try:
             written = []
             for step in self.steps:
                 written += step(lines, batch_id, prev)
             self.store.commit(batch_id, written)
         finally:
-            lines.unpersist()
+            if self.cached:
+                lines.unpersist()
 
 
 def preview_step(k: int = 10) -> Step:

@@ -175,3 +175,13 @@ def test_messages_in_any_order_are_counted_once(spark, sf0001, scratch):
         jobs.run(jobs.count_and_archive(spark, stream, registry, root, preview=0))
     assert len(jobs.state(spark, root).committed_ids()) == 4
     assert_same(streams.latest_registry(spark, root), sf0001, streams.STREAM_COUNT_AND_ARCHIVE_SQL)
+
+
+def test_files_are_counted_one_per_batch_in_streams_side_by_side(spark, scratch):
+    rows = [(f"f{i}", n, f"h{n % 2}||x") for i in range(12) for n in range(3)]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(f"{scratch}/log_lines.parquet")
+    for _ in range(2):      # a second run finds every file finished
+        counts = streams.stream_host_counts(spark, scratch, f"{scratch}/job")
+        assert sorted(map(tuple, counts.collect())) == sorted((f"f{i}", h, n) for i in range(12) for h, n in (("h0", 2), ("h1", 1)))
+    batches = [len(jobs.state(spark, f"{scratch}/job/streams/{own}").committed_ids()) for own in os.listdir(f"{scratch}/job/streams")]
+    assert sum(batches) == 12 and max(batches) < 12
