@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -94,3 +95,16 @@ def test_a_counted_backlog_gives_the_same_registry(spark, sf0001, scratch):
     registry = spark.read.parquet(f"{sf0001}/host_registry.parquet").select("host", "hit_count", "status")
     jobs.catch_up(jobs.count_hosts(spark, stream, registry, scratch, trigger="0 seconds", in_order=True))
     assert_same(streams.latest_registry(spark, scratch), sf0001, streams.STREAM_COUNT_AND_ARCHIVE_SQL)
+
+
+def test_window_archive_reads_only_files_of_finished_tasks(spark, scratch):
+    rows = [message(0, 0), message(1, 31), message(2, 32, b"||x")]
+    spark.createDataFrame(rows, MESSAGES_SCHEMA).write.parquet(f"{scratch}/log_messages.parquet")
+    spark.createDataFrame([], "host string, hit_count bigint, status string").write.parquet(f"{scratch}/host_registry.parquet")
+    for _ in range(2):      # the second run has nothing to add and finds a file that a failed task left behind
+        archive = streams.stream_count_and_host_archive(spark, scratch, f"{scratch}/job")
+        assert sorted((r.offset, r.window_start.second, r.host, r.line) for r in archive.collect()) == [
+            (0, 0, "a", "a||x"), (1, 30, "a", "a||x"), (2, 30, "", "||x")]
+        files = sorted(Path(scratch).glob("job/archive/batch_id=0/window=*/host=*/*.txt"))
+        assert len(files) >= 3
+        files[0].with_name("part-left.txt").write_bytes(files[0].read_bytes())
