@@ -3,6 +3,8 @@ odd rows (empty lines, delimiter-only lines, padded hosts, bad counters)."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -220,3 +222,18 @@ def test_variants_with_a_final_sigma_meet(spark):
     from loglens.functions.hosts import normal_host
     rows = spark.createDataFrame([("\u0391\u03a3",), ("\u03b1\u03c3:80",)], "h string")
     assert rows.select(normal_host("h")).distinct().count() == 1
+
+
+def test_archived_files_are_those_of_the_index(spark, scratch):
+    """Lines stay in the folder of their host; a file left there by a failed task is not read."""
+    lines = spark.createDataFrame([("a||1",), ("a||2",), ("||3",)], "line string")
+    write_host_archive(lines, f"{scratch}/archive")
+    files = sorted(Path(scratch).glob("archive/host=*/*"))
+    assert {file.parent.name for file in files} == {"host=0cc175b9c0f1b6a831c399e269772661", "host=no.host.exist"}
+    files[0].with_name("part-left.txt").write_text("a||1\n")
+    assert sorted(r.line for r in read_host_archive(spark, f"{scratch}/archive").collect()) == ["a||1", "a||2", "||3"]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_host_archive(lines, f"{scratch}/archive")
+    write_host_archive(lines.limit(1), f"{scratch}/archive", "overwrite")
+    assert read_host_archive(spark, f"{scratch}/archive").count() == 1
+    assert len(list(Path(scratch).glob("archive/host=*/*.txt"))) == 1
