@@ -11,7 +11,7 @@ import pytest
 from loglens.plans import streams
 from loglens.sources.tables import MESSAGES_SCHEMA, log_messages
 from loglens.streaming import jobs
-from loglens.streaming.backlog import backlog_stream, store_backlog
+from loglens.streaming.backlog import BLOCK, BacklogReader, backlog_stream, store_backlog
 from tests.oracle import assert_same
 
 START = datetime(2024, 3, 1)
@@ -27,6 +27,31 @@ def test_rate_limit_takes_every_message_once_in_bounded_steps(spark, sf0001):
     assert_same(taken, sf0001, streams.STREAM_RATE_LIMIT_SQL)
 
 
+def test_short_ranges_share_a_read_and_long_ones_do_not(spark, scratch):
+    rows = [message(i, i, partition=p) for p in range(4) for i in range(100, 140)]
+    bounds = store_backlog(spark.createDataFrame(rows, MESSAGES_SCHEMA), f"{scratch}/log")
+    reader = BacklogReader(f"{scratch}/log", bounds, limit=30, numbered=True)
+    position, steps = reader.initialOffset(), []
+    while (reached := reader.latestOffset()) != position:
+        reads = reader.partitions(position, reached)
+        assert len(reads) == 1
+        steps.append(Counter((row["partition"], row["step"]) for batch in reader.read(reads[0]) for row in batch.to_pylist()))
+        position = reached
+    assert steps == [{(p, 0): 30 for p in range(4)}, {(p, 1): 10 for p in range(4)}]
+    long = BacklogReader(scratch, {"a": (0, BLOCK), "b": (5, BLOCK + 5)}, limit=BLOCK)
+    assert len(long.partitions(long.initialOffset(), long.latestOffset())) == 2
+
+
+def test_a_restarted_backlog_goes_on_counting_its_steps(spark, scratch):
+    bounds = store_backlog(spark.createDataFrame([message(i, i) for i in range(50)], MESSAGES_SCHEMA), f"{scratch}/log")
+    for until in (20, 50):
+        stream = backlog_stream(spark, f"{scratch}/log", {lane: (first, until) for lane, (first, _) in bounds.items()},
+                                records_per_second=10, interval_seconds=1, numbered=True)
+        jobs.catch_up(jobs.take_backlog(stream, scratch))
+    taken = spark.read.parquet(f"{scratch}/messages").groupBy("step").count().collect()
+    assert dict(taken) == {step: 10 for step in range(5)}
+
+
 def test_a_stopped_backlog_goes_on_where_it_was(spark, scratch):
     rows = [message(i, i, partition=p) for p, n in ((0, 50), (1, 7)) for i in range(100, 100 + n)]
     bounds = store_backlog(spark.createDataFrame(rows + rows[:3], MESSAGES_SCHEMA), f"{scratch}/log")
